@@ -1,0 +1,88 @@
+"""Exactly-once table sinks for ``foreachBatch``.
+
+Structured Streaming replays a micro-batch with the same id after a failure. Each sink records the
+id of the last batch it committed in the metadata of its ``VersionedStore`` version, so a replayed
+batch is recognised and skipped, and data and progress commit together.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tally.sources.store import VersionedStore
+
+
+class UpsertSink:
+    """Keep a table current by merging each micro-batch into the stored version.
+
+    ``merge(current_or_None, batch) -> DataFrame`` computes the next table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
+        self.store = VersionedStore(spark, root)
+        self.merge = merge
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        current = self.store.current()
+        if current is not None and current.meta.get("batch_id", -1) >= batch_id:
+            return
+        table = self.merge(self.store.read(), batch)
+        self.store.commit(table, {"batch_id": batch_id})
+        self.store.drop_superseded()
+
+    def read(self) -> DataFrame | None:
+        return self.store.read()
+
+
+class BatchLog:
+    """Append-only log of micro-batch outputs, each committed exactly once.
+
+    Batch ``n`` is written to its own folder and marked committed afterwards; a replay of a batch
+    that already committed writes nothing, and a half-written folder from a failed attempt is never
+    read (the retry writes a fresh folder).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fmt = fmt
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def committed(self) -> dict[int, str]:
+        root = self._Path(self.root)
+        if not self._fs.exists(root):
+            return {}
+        found = {}
+        for status in self._fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("b-") and self._fs.exists(self._Path(status.getPath(), "_COMMITTED")):
+                found[int(name.split("-")[1])] = status.getPath().toString()
+        return dict(sorted(found.items()))
+
+    def append(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> bool:
+        """Write ``df`` as batch ``batch_id`` unless that batch already committed; True when written."""
+        if batch_id in self.committed():
+            return False
+        import uuid
+
+        path = f"{self.root}/b-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.format(self.fmt).mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(path)
+        out = self._fs.create(self._Path(path, "_COMMITTED"), False)
+        out.close()
+        return True
+
+    def read(self, schema: str | None = None) -> DataFrame | None:
+        paths = list(self.committed().values())
+        if not paths:
+            return None
+        reader = self.spark.read.format(self.fmt)
+        if schema:
+            reader = reader.schema(schema)
+        return reader.load(paths)
