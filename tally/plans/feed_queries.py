@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import estimates, quality, results, scd
+from tally.operators.strength import fit_team_strengths
 from tally.sources.tables import Tables
 
 # The current version of every match: its delivery with the greatest ingested_at.
@@ -215,3 +216,8 @@ LEFT JOIN c a ON a.k1 = CAST(cur.team1 AS VARCHAR) AND CAST(cur.played_at AS DAT
 LEFT JOIN c b ON b.k1 = CAST(cur.team2 AS VARCHAR) AND CAST(cur.played_at AS DATE) BETWEEN b.start_date AND b.end_date"""
 
 DEFAULT_BATCH_DATE = dt.date(2025, 1, 1)
+
+
+def team_strength_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attack and defence strengths per team from current results (penalised Poisson goals model)."""
+    return fit_team_strengths(results.latest_results(_feed(spark, tables_dir)), tol=1e-8)
