@@ -20,32 +20,35 @@ def match_quality_report(feed: DataFrame, teams: DataFrame, stages: DataFrame) -
     ``repeated_rows`` and ``corrected_matches`` count distinct deliveries by ``(match_id,
     ingested_at)``, the pair that identifies a delivery.
     """
-    known_team = teams.select("team_id", F.lit(True).alias("_known"))
     known_stage = F.broadcast(stages.select("stage_id", F.lit(True).alias("_stage_known")))
-    rows = (
-        feed.select("match_id", "team1", "team2", "team1_goals", "team2_goals", "stage_id", "played_at", "ingested_at")
-        .join(known_stage, "stage_id", "left")
-        .join(known_team.withColumnRenamed("team_id", "team1").withColumnRenamed("_known", "_k1"), "team1", "left")
-        .join(known_team.withColumnRenamed("team_id", "team2").withColumnRenamed("_known", "_k2"), "team2", "left")
-    )
     late = F.col("ingested_at") > F.col("played_at") + F.expr("INTERVAL 24 HOURS")
-    row_rules = rows.agg(
+    row_rules = feed.join(known_stage, "stage_id", "left").agg(
         F.count_if(F.col("team1_goals").isNull() | F.col("team2_goals").isNull()).alias("null_goals"),
         F.count_if(F.col("stage_id").isNull()).alias("null_stage"),
         F.count_if(F.col("stage_id").isNotNull() & F.col("_stage_known").isNull()).alias("unknown_stage"),
-        F.count_if(F.col("_k1").isNull() | F.col("_k2").isNull()).alias("unknown_team"),
         F.count_if(F.col("team1") == F.col("team2")).alias("same_team"),
         F.count_if(late).alias("late_rows"),
     )
+    # Only the two team columns travel through the lookups of the (possibly large) teams table.
+    known = teams.select("team_id", F.lit(True).alias("_known"))
+    pairs = (
+        feed.select("team1", "team2")
+        .join(known.withColumnRenamed("team_id", "team1").withColumnRenamed("_known", "_k1"), "team1", "left")
+        .join(known.withColumnRenamed("team_id", "team2").withColumnRenamed("_known", "_k2"), "team2", "left")
+    )
+    team_rule = pairs.agg(F.count_if(F.col("_k1").isNull() | F.col("_k2").isNull()).alias("unknown_team"))
     deliveries = feed.groupBy("match_id", "ingested_at").agg(F.count(F.lit(1)).alias("_copies"))
     per_match = deliveries.groupBy("match_id").agg(F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows"))
     repeat_rules = per_match.agg(
         (F.coalesce(F.sum("_rows"), F.lit(0)) - F.coalesce(F.sum("_versions"), F.lit(0))).alias("repeated_rows"),
         F.count_if(F.col("_versions") > 1).alias("corrected_matches"),
     )
-    return _rules(row_rules, ["null_goals", "null_stage", "unknown_stage", "unknown_team", "same_team", "late_rows"]).unionByName(
-        _rules(repeat_rules, ["repeated_rows", "corrected_matches"])
-    ).select("rule", F.col("row_count").cast("bigint"))
+    return (
+        _rules(row_rules, ["null_goals", "null_stage", "unknown_stage", "same_team", "late_rows"])
+        .unionByName(_rules(team_rule, ["unknown_team"]))
+        .unionByName(_rules(repeat_rules, ["repeated_rows", "corrected_matches"]))
+        .select("rule", F.col("row_count").cast("bigint"))
+    )
 
 
 def team_quality_report(teams: DataFrame, team_groups: DataFrame) -> DataFrame:

@@ -100,19 +100,29 @@ def scd2_cumulative(history: DataFrame, updates: DataFrame, as_of) -> DataFrame:
     )
 
 
-def latest_update(updates: DataFrame, order_by: str = "seq") -> DataFrame:
+def latest_update(updates: DataFrame, order_by: str | None = "seq") -> DataFrame:
     """Per key, the update with the greatest ``order_by``: ``(k1, k2, new_attr)``.
 
     A maximum over a struct led by ``order_by`` keeps a null value and is combined before the shuffle.
+    Without ``order_by`` the updates of a key must agree; different values for one key fail the job.
     """
+    if order_by is None:
+        values = updates.groupBy(*KEYS).agg(F.collect_set(F.struct(F.col("attr").alias("a"))).alias("_v"))
+        return values.select(
+            *KEYS,
+            F.when(F.size("_v") == 1, F.col("_v")[0]["a"]).otherwise(
+                F.raise_error(F.concat_ws(" ", F.lit("conflicting updates without an order for key"), "k1", "k2"))
+            ).alias("new_attr"),
+        )
     win = updates.groupBy(*KEYS).agg(F.max(F.struct(F.col(order_by).alias("o"), F.col("attr").alias("a"))).alias("_w"))
     return win.select(*KEYS, F.col("_w.a").alias("new_attr"))
 
 
-def scd2_merge(history: DataFrame, updates: DataFrame, as_of, order_by: str = "seq") -> DataFrame:
+def scd2_merge(history: DataFrame, updates: DataFrame, as_of, order_by: str | None = "seq") -> DataFrame:
     """Sound SCD2 merge of one batch of updates into a history.
 
-    Per key the update with the greatest ``order_by`` wins. With an open version: the same value
+    Per key the update with the greatest ``order_by`` wins (without ``order_by``, conflicting
+    updates of a key fail the job). With an open version: the same value
     changes nothing; a different value closes it the day before ``as_of`` and opens the new value on
     ``as_of`` (or replaces the value when the open version started on ``as_of``). Without one (a new
     key, or only closed versions) the new value opens on ``as_of``. Closed versions and keys without

@@ -140,13 +140,18 @@ def final_winners(matches: DataFrame, teams: DataFrame) -> DataFrame:
     return points.join(_names(teams), "team_id", "left").select("team_id", "team_name", "points")
 
 
-def semifinal_participants(matches: DataFrame, teams: DataFrame) -> DataFrame:
-    """Every team that played a semi-final, with its group-round points."""
-    played = sides(filter_stage(matches, SEMI_FINAL)).select("team_id").distinct()
+def stage_participants(matches: DataFrame, teams: DataFrame, stage_id: int = SEMI_FINAL) -> DataFrame:
+    """Every team that played in ``stage_id``, with its group-round points: ``(team_id, team_name, points)``."""
+    played = sides(filter_stage(matches, stage_id)).select("team_id").distinct()
     with_points_ = played.join(stage_points(matches, GROUP_ROUND), "team_id", "left")
     return with_points_.join(_names(teams), "team_id", "left").select("team_id", "team_name", "points")
 
 
+def semifinal_participants(matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """Every team that played a semi-final, with its group-round points."""
+    return stage_participants(matches, teams, SEMI_FINAL)
+
+
 def clean_sheets(matches: DataFrame) -> DataFrame:
     """Sides per team and sides where the opponent scored no goal."""
     return sides(matches).groupBy("team_id").agg(
@@ -226,6 +231,20 @@ def team_labels(teams: DataFrame, team_groups: DataFrame) -> DataFrame:
     )
 
 
+def attach_labels(df: DataFrame, stages: DataFrame | None = None, team_groups: DataFrame | None = None) -> DataFrame:
+    """Add ``stage_name`` (by ``stage_id``) and ``group_name`` (by ``group_id``) where those columns exist.
+
+    Unknown or null ids give null names; no row is dropped or repeated (ids are unique in lookups).
+    Stages are a fixed four-row table and are broadcast.
+    """
+    out = df
+    if stages is not None and "stage_id" in df.columns:
+        out = out.join(F.broadcast(stages.select("stage_id", "stage_name")), "stage_id", "left")
+    if team_groups is not None and "group_id" in df.columns:
+        out = out.join(team_groups.select("group_id", "group_name"), "group_id", "left")
+    return out.select(*df.columns, *[c for c in out.columns if c not in df.columns])
+
+
 def matches_with_labels(matches: DataFrame, teams: DataFrame, team_groups: DataFrame, stages: DataFrame) -> DataFrame:
     """Every match row with stage, team and group names; a failed lookup gives null, never drops a row.
 

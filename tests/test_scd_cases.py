@@ -125,3 +125,14 @@ def test_history_check_finds_each_problem(spark):
     )
     got = {(r.k1, r.problem) for r in scd.scd_history_check(bad).collect()}
     assert got == {("a", "overlap"), ("b", "start_after_end"), ("c", "overlap"), ("c", "several_open")}
+
+
+def test_merge_without_order_accepts_agreeing_updates_and_refuses_conflicts(spark):
+    h = spark.createDataFrame([("k", "x", "a", dt.date(2024, 1, 1), OPEN)], "k1 STRING, k2 STRING, attr STRING, start_date DATE, end_date DATE")
+    agree = spark.createDataFrame([("k", "x", "b"), ("k", "x", "b")], "k1 STRING, k2 STRING, attr STRING")
+    assert rows(scd.scd2_merge(h, agree, D, order_by=None)) == sorted(
+        [("k", "x", "a", dt.date(2024, 1, 1), dt.date(2024, 2, 29)), ("k", "x", "b", D, OPEN)], key=repr
+    )
+    clash = spark.createDataFrame([("k", "x", "b"), ("k", "x", None)], "k1 STRING, k2 STRING, attr STRING")
+    with pytest.raises(Exception, match="conflicting updates"):
+        scd.scd2_merge(h, clash, D, order_by=None).collect()

@@ -99,3 +99,16 @@ def test_cogroup_keeps_ids_from_either_side(spark, sample):
     extra = teams.unionByName(spark.createDataFrame([(99, "Nobody", None)], "team_id BIGINT, team_name STRING, group_id BIGINT"))
     got = {r.team_id: (r.goal_totals, r.team_names) for r in t.cogroup_goals_teams(matches, extra).collect()}
     assert got[99] == ([], ["Nobody"]) and got[1] == ([14], ["Brazil"])
+
+
+def test_attach_labels_resolves_ids_without_dropping_rows(spark, sample):
+    _, teams, stages, groups = sample
+    df = spark.createDataFrame([(1, 1, 4), (2, 9, None), (3, None, 2)], "row BIGINT, group_id BIGINT, stage_id BIGINT")
+    got = {r.row: (r.group_name, r.stage_name) for r in t.attach_labels(df, stages, groups).collect()}
+    assert got == {1: ("Team A", "Final"), 2: (None, None), 3: (None, "Semi_finals")}
+
+
+def test_participants_of_any_stage(sample):
+    matches, teams, *_ = sample
+    third = {r.team_name: r.points for r in t.stage_participants(matches, teams, 3).collect()}
+    assert third == {"France": 6, "Brazil": 7}
