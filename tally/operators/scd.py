@@ -187,18 +187,34 @@ def scd_changes_between(history: DataFrame, date_a, date_b) -> DataFrame:
     return both.withColumn("status", status).where(F.col("status").isNotNull()).select(*KEYS, "attr_a", "attr_b", "status")
 
 
-def scd_history_check(history: DataFrame) -> DataFrame:
+def scd_history_check(history: DataFrame, slices: int | None = None) -> DataFrame:
     """Keys with reversed dates, overlapping versions or several open versions, one row per problem.
 
-    Versions are ordered by start within each key; one overlaps an earlier one when it starts on or
-    before the latest end seen so far.
+    Versions sorted by start overlap when one starts on or before the latest end before it. The sort
+    is a range partitioning into ``slices`` ordered slices, so even a key holding a large share of all
+    versions is spread over several tasks: each slice flags overlaps inside itself, and one small row
+    per (slice, key) carries the slice's latest end to the next slice of the same key.
     """
-    earlier = Window.partitionBy(*KEYS).orderBy("start_date", "end_date").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = history.select(*KEYS, "start_date", "end_date").withColumn("_prev_end", F.max("end_date").over(earlier))
-    per_key = flagged.groupBy(*KEYS).agg(
-        F.bool_or(F.col("start_date") > F.col("end_date")).alias("start_after_end"),
-        F.bool_or(F.col("start_date") <= F.col("_prev_end")).alias("overlap"),
-        (F.count_if(F.col("end_date") == _open()) > 1).alias("several_open"),
+    spark = history.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    versions = history.select(*KEYS, "start_date", "end_date")
+    ranged = versions.repartitionByRange(n, *KEYS, "start_date", "end_date").withColumn("_slice", F.spark_partition_id())
+    inside = Window.partitionBy("_slice", *KEYS).orderBy("start_date", "end_date").rowsBetween(Window.unboundedPreceding, -1)
+    flagged = ranged.withColumn("_prev_end", F.max("end_date").over(inside))
+    segments = flagged.groupBy("_slice", *KEYS).agg(
+        F.min("start_date").alias("_first_start"),
+        F.max("end_date").alias("_last_end"),
+        F.coalesce(F.bool_or(F.col("start_date") <= F.col("_prev_end")), F.lit(False)).alias("_inner"),
+        F.bool_or(F.col("start_date") > F.col("end_date")).alias("_reversed"),
+        F.count_if(F.col("end_date") == _open()).alias("_open"),
+    )
+    earlier = Window.partitionBy(*KEYS).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments.withColumn("_carry", F.max("_last_end").over(earlier))
+    across = F.coalesce(F.col("_first_start") <= F.col("_carry"), F.lit(False))
+    per_key = segments.groupBy(*KEYS).agg(
+        F.bool_or("_reversed").alias("start_after_end"),
+        F.bool_or(F.col("_inner") | across).alias("overlap"),
+        (F.sum("_open") > 1).alias("several_open"),
     )
     problems = F.filter(
         F.array(*[F.when(F.col(p), F.lit(p)) for p in ("start_after_end", "overlap", "several_open")]),

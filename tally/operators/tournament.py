@@ -170,10 +170,10 @@ def _grouped(measure: DataFrame, teams: DataFrame, col: str) -> DataFrame:
 def scorers_per_group(matches: DataFrame, teams: DataFrame, most: bool = True) -> DataFrame:
     """Per group, the team(s) with the most (or fewest) group-round goals; ties all kept."""
     grouped = _grouped(group_stage_goals(matches), teams, "goals")
-    best = (F.max if most else F.min)("goals").over(Window.partitionBy("group_id"))
-    return grouped.withColumn("_best", best).where(F.col("goals") == F.col("_best")).select(
-        "group_id", "team_id", "team_name", "goals"
-    )
+    # The group's best is an aggregate (partial before the shuffle) joined back on (group, value),
+    # so a group with very many teams is never sorted or buffered in one task.
+    best = grouped.groupBy("group_id").agg((F.max if most else F.min)("goals").alias("goals"))
+    return grouped.join(best, ["group_id", "goals"], "left_semi").select("group_id", "team_id", "team_name", "goals")
 
 
 def top_scorer_per_group(matches: DataFrame, teams: DataFrame) -> DataFrame:

@@ -136,3 +136,15 @@ def test_merge_without_order_accepts_agreeing_updates_and_refuses_conflicts(spar
     clash = spark.createDataFrame([("k", "x", "b"), ("k", "x", None)], "k1 STRING, k2 STRING, attr STRING")
     with pytest.raises(Exception, match="conflicting updates"):
         scd.scd2_merge(h, clash, D, order_by=None).collect()
+
+
+def test_history_check_finds_overlaps_across_slices_of_a_hot_key(spark):
+    base = dt.date(2020, 1, 1)
+    rows = [("hot", "x", "v", base + dt.timedelta(days=2 * i), base + dt.timedelta(days=2 * i + 1)) for i in range(3000)]
+    rows.append(("hot", "x", "w", base + dt.timedelta(days=3001), base + dt.timedelta(days=3001)))  # inside version 1500
+    rows += [("calm", "x", "v", base + dt.timedelta(days=2 * i), base + dt.timedelta(days=2 * i)) for i in range(50)]
+    h = spark.createDataFrame(rows, "k1 STRING, k2 STRING, attr STRING, start_date DATE, end_date DATE")
+    for slices in (1, 4, 16):
+        assert {(r.k1, r.problem) for r in scd.scd_history_check(h, slices).collect()} == {("hot", "overlap")}
+    clean = h.where("attr = 'v'")
+    assert scd.scd_history_check(clean, 16).count() == 0
