@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tally.operators.results import upsert_results
+from tally.operators.results import latest_results
 from tally.operators.tournament import team_match_points
-from tally.streaming.sinks import UpsertSink
+from tally.streaming.sinks import MergeOnReadSink
 
 
 def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,35 +45,50 @@ def _start(df: DataFrame, sink, checkpoint: str, output_mode: str, available_now
     return writer.start()
 
 
+FEED_SCHEMA = (
+    "match_id BIGINT, team1 BIGINT, team2 BIGINT, team1_goals BIGINT, team2_goals BIGINT, stage_id BIGINT, "
+    "played_at TIMESTAMP_NTZ, ingested_at TIMESTAMP_NTZ, venue STRING"
+)
+
+
 def start_latest_results(spark: SparkSession, feed_path: str, table_root: str, checkpoint: str,
-                         available_now: bool = True, max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, UpsertSink]:
+                         available_now: bool = True, max_files_per_trigger: int | None = None,
+                         compact_every: int = 20) -> tuple[StreamingQuery, MergeOnReadSink]:
     """Upsert arriving result rows into a current results table, one row per match.
 
-    Each micro-batch is merged with the stored table by keeping the greatest ``ingested_at`` per
-    match, so a late row older than the stored version never replaces it and nothing is dropped.
+    The current version of a match is its row with the greatest ``ingested_at``, a rule that does
+    not depend on arrival order or batching: each micro-batch appends its own latest rows, readers
+    merge them with the last compacted table, and compaction runs every ``compact_every`` batches.
+    A late row older than the stored version never replaces it, and nothing is dropped.
     """
-    sink = UpsertSink(spark, table_root, upsert_results)
+    sink = MergeOnReadSink(spark, table_root, latest_results, FEED_SCHEMA, compact_every)
     query = _start(feed_stream(spark, feed_path, max_files_per_trigger), sink, checkpoint, "append", available_now)
     return query, sink
 
 
-def _replace_keys(current: DataFrame | None, changed: DataFrame) -> DataFrame:
-    if current is None:
-        return changed
-    return current.join(changed.select("team_id"), "team_id", "left_anti").unionByName(changed)
+def _newest_total(df: DataFrame) -> DataFrame:
+    """Per team, the total emitted by the latest micro-batch."""
+    newest = df.groupBy("team_id").agg(F.max(F.struct("_batch", "points")).alias("_t"))
+    return newest.select("team_id", F.col("_t._batch").alias("_batch"), F.col("_t.points").alias("points"))
 
 
 def start_points_table(spark: SparkSession, feed_path: str, table_root: str, checkpoint: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, UpsertSink]:
+                       available_now: bool = True, max_files_per_trigger: int | None = None,
+                       compact_every: int = 20) -> tuple[StreamingQuery, MergeOnReadSink]:
     """Running 3/1/0 points per team over every delivered row.
 
     A streaming aggregation keeps the totals in the state store (checkpointed with the offsets);
-    in update mode each micro-batch emits the teams whose totals changed, which replace their rows
-    in the stored table. No watermark is set, so late rows count like any other.
+    in update mode each micro-batch emits the teams whose totals changed. The sink appends those
+    rows tagged with the batch id and a reader keeps each team's newest total, so a micro-batch
+    writes only the teams it changed. No watermark is set, so late rows count like any other.
     """
     totals = team_match_points(feed_stream(spark, feed_path, max_files_per_trigger)).groupBy("team_id").agg(
         F.sum("points").alias("points")
     )
-    sink = UpsertSink(spark, table_root, _replace_keys)
+    sink = MergeOnReadSink(
+        spark, table_root, _newest_total, "team_id BIGINT, _batch BIGINT, points BIGINT", compact_every,
+        prepare=lambda df, batch_id: df.withColumn("_batch", F.lit(batch_id).cast("bigint")),
+        present=lambda df: df.select("team_id", "points"),
+    )
     query = _start(totals, sink, checkpoint, "update", available_now)
     return query, sink

@@ -1,8 +1,9 @@
 """Exactly-once table sinks for ``foreachBatch``.
 
-Structured Streaming replays a micro-batch with the same id after a failure. Each sink records the
-id of the last batch it committed in the metadata of its ``VersionedStore`` version, so a replayed
-batch is recognised and skipped, and data and progress commit together.
+Structured Streaming replays a micro-batch with the same id after a failure. The sinks commit each
+batch under its id (``BatchLog``) or record the last covered id in the metadata of a
+``VersionedStore`` version, so a replayed batch is recognised and skipped, and data and progress
+commit together.
 """
 
 from __future__ import annotations
@@ -14,28 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tally.sources.store import VersionedStore
 
 
-class UpsertSink:
-    """Keep a table current by merging each micro-batch into the stored version.
-
-    ``merge(current_or_None, batch) -> DataFrame`` computes the next table.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
-        self.store = VersionedStore(spark, root)
-        self.merge = merge
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        current = self.store.current()
-        if current is not None and current.meta.get("batch_id", -1) >= batch_id:
-            return
-        table = self.merge(self.store.read(), batch)
-        self.store.commit(table, {"batch_id": batch_id})
-        self.store.drop_superseded()
-
-    def read(self) -> DataFrame | None:
-        return self.store.read()
-
-
 class BatchLog:
     """Append-only log of micro-batch outputs, each committed exactly once.
 
@@ -78,11 +57,68 @@ class BatchLog:
         out.close()
         return True
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        paths = list(self.committed().values())
+    def read(self, schema: str | None = None, after: int = -1) -> DataFrame | None:
+        """The committed batches with an id greater than ``after``."""
+        paths = [p for i, p in self.committed().items() if i > after]
         if not paths:
             return None
         reader = self.spark.read.format(self.fmt)
         if schema:
             reader = reader.schema(schema)
         return reader.load(paths)
+
+
+class MergeOnReadSink:
+    """A table kept current from a stream by appending each micro-batch and merging when read.
+
+    ``reduce`` must be associative and idempotent (for example "latest row per key"), so the table
+    is ``reduce(base + every batch after it)`` in any grouping. Each micro-batch writes only its own
+    rows, already reduced; every ``compact_every`` batches the merged table is committed as a new
+    base version recording the last batch it covers. Batch ids make every step exactly once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, reduce: Callable[[DataFrame], DataFrame],
+                 schema: str, compact_every: int = 20,
+                 prepare: Callable[[DataFrame, int], DataFrame] | None = None,
+                 present: Callable[[DataFrame], DataFrame] | None = None):
+        self.base = VersionedStore(spark, f"{root}/base")
+        self.log = BatchLog(spark, f"{root}/log")
+        self.reduce = reduce
+        self.schema = schema
+        self.compact_every = compact_every
+        self.prepare = prepare or (lambda df, batch_id: df)
+        self.present = present or (lambda df: df)
+
+    def _through(self) -> int:
+        current = self.base.current()
+        return current.meta.get("through", -1) if current else -1
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id > self._through():
+            self.log.append(self.reduce(self.prepare(batch, batch_id)), batch_id)
+        if batch_id - self._through() >= self.compact_every:
+            self.compact()
+
+    def read(self) -> DataFrame | None:
+        merged = self._merged()
+        return None if merged is None else self.present(merged)
+
+    def _merged(self) -> DataFrame | None:
+        base = self.base.read()
+        newer = self.log.read(self.schema, after=self._through())
+        parts = [df for df in (base, newer) if df is not None]
+        if not parts:
+            return None
+        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return self.reduce(merged)
+
+    def compact(self) -> None:
+        committed = self.log.committed()
+        if not committed:
+            return
+        through = max(committed)
+        if through <= self._through():
+            return
+        table = self._merged()
+        self.base.commit(table, {"through": through})
+        self.base.drop_superseded()

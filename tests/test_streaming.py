@@ -38,12 +38,16 @@ def test_latest_results_and_points_survive_restarts(spark, scratch):
     pieces = split_feed(feed_dir, source, 4)
     for i, piece in enumerate(pieces):
         deliver(feed_dir, piece, i)
-        q1, latest = start_latest_results(spark, feed_dir, f"{scratch}/latest", f"{scratch}/ck-latest", max_files_per_trigger=1)
+        q1, latest = start_latest_results(spark, feed_dir, f"{scratch}/latest", f"{scratch}/ck-latest", max_files_per_trigger=1,
+                                          compact_every=2)
         q1.awaitTermination()
-        q2, points = start_points_table(spark, feed_dir, f"{scratch}/points", f"{scratch}/ck-points", max_files_per_trigger=1)
+        q2, points = start_points_table(spark, feed_dir, f"{scratch}/points", f"{scratch}/ck-points", max_files_per_trigger=1,
+                                        compact_every=3)
         q2.awaitTermination()
     feed = spark.read.parquet(source)
     assert rows(latest.read()) == rows(results.latest_results(feed))
+    latest.compact()
+    assert rows(latest.read()) == rows(results.latest_results(feed))
     assert rows(points.read()) == rows(tournament.total_points(feed))
 
 
