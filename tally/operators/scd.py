@@ -3,7 +3,7 @@
 A version is ``(k1, k2, attr, start_date, end_date)``, both dates inclusive, the open end being
 ``9999-12-31``. Three merges are offered:
 
-* ``scd2_pairwise`` and ``scd2_cumulative`` follow two historical batch jobs rule for rule, faults
+* ``scd2_pairwise`` and ``scd2_cumulative`` follow two legacy merge rules exactly, faults
   included, for comparing against their output;
 * ``scd2_merge`` is the sound merge to use: it closes a changed version the day before the run,
   opens the new value, and leaves unchanged values, closed versions and other keys alone.
@@ -63,7 +63,7 @@ def scd_key_row_counts(history: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def scd2_pairwise(history: DataFrame, updates: DataFrame, as_of) -> DataFrame:
-    """The pairwise merge as the first historical job wrote it.
+    """The legacy pairwise merge rule.
 
     ``n`` = rows of the key over both inputs. n = 1: unchanged (an update keeps null dates).
     n = 2: every history row, open or closed, ends the day before ``as_of``; an update opens on
@@ -81,7 +81,7 @@ def scd2_pairwise(history: DataFrame, updates: DataFrame, as_of) -> DataFrame:
 
 
 def scd2_cumulative(history: DataFrame, updates: DataFrame, as_of) -> DataFrame:
-    """The cumulative merge as the second historical job wrote it; closed versions are kept.
+    """The legacy cumulative merge rule; closed versions are kept.
 
     n = 1: unchanged. n >= 2: an open history row ends the day before ``as_of`` (even without an
     update for the key); other history rows stay; every update opens on ``as_of``. Rows out = rows in.

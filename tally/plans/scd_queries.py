@@ -44,7 +44,7 @@ SCD_KEY_ROW_COUNTS_SQL = f"WITH {UNION_CTE} SELECT * FROM n"
 
 
 def scd2_pairwise(spark: SparkSession, tables_dir: str, as_of=BATCH_DATE) -> DataFrame:
-    """The pairwise merge, exactly as the first historical job behaves."""
+    """The pairwise merge, exactly as the legacy pairwise rule behaves."""
     return scd.scd2_pairwise(*_day(spark, tables_dir, as_of), as_of)
 
 
@@ -56,7 +56,7 @@ FROM n WHERE n <= 2"""
 
 
 def scd2_cumulative(spark: SparkSession, tables_dir: str, as_of=BATCH_DATE) -> DataFrame:
-    """The cumulative merge, exactly as the second historical job behaves."""
+    """The cumulative merge, exactly as the legacy cumulative rule behaves."""
     return scd.scd2_cumulative(*_day(spark, tables_dir, as_of), as_of)
 
 
