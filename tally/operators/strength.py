@@ -43,8 +43,13 @@ def _apply_steps(df: DataFrame, cols: list[tuple[str, Column]]) -> tuple[DataFra
 
 
 def fit_team_strengths(current: DataFrame, max_sweeps: int = 300, tol: float = 1e-10, newton_steps: int = 8,
-                       work_dir: str | None = None) -> DataFrame:
-    """Fit ``(team_id, attack, defence, base)`` on the scored rows of ``current`` (one row per match)."""
+                       relax: float = 1.2, work_dir: str | None = None) -> DataFrame:
+    """Fit ``(team_id, attack, defence, base)`` on the scored rows of ``current`` (one row per match).
+
+    Each block step moves ``relax`` times the way to its exact solution (over-relaxation, which
+    about halves the sweeps); if a sweep ever changes the parameters more than the one before, the
+    fit falls back to plain steps.
+    """
     spark = current.sparkSession
     work = work_dir or job_dir(spark, "strength")
     side_rows = sides(scored(current)).select("team_id", "opponent_id", F.col("goals_for").cast("double").alias("x"))
@@ -66,6 +71,7 @@ def fit_team_strengths(current: DataFrame, max_sweeps: int = 300, tol: float = 1
         raise ValueError("no goals were scored, so the base rate has no finite optimum")
     base = math.log(stats["goals"] / stats["n"])
     params = totals.select("team_id", F.lit(0.0).alias("att"), F.lit(0.0).alias("dfn"))
+    omega, last_change = relax, math.inf
 
     for sweep in range(max_sweeps):
         # Attack given defence and base.
@@ -73,6 +79,7 @@ def fit_team_strengths(current: DataFrame, max_sweeps: int = 300, tol: float = 1
         s_sum = s.join(opp, "opponent_id").groupBy("team_id").agg(F.sum(F.exp(F.lit(base) - F.col("_d"))).alias("_s"))
         step = params.join(totals, "team_id").join(s_sum, "team_id", "left").withColumn("_s", F.coalesce("_s", F.lit(0.0)))
         step, att = _apply_steps(step, _solve(F.col("g"), F.col("_s"), F.col("att"), newton_steps))
+        att = F.col("att") + F.lit(omega) * (att - F.col("att"))
         stage = step.select("team_id", att.alias("att"), "dfn", "g", "c", F.col("att").alias("_att_old"))
         # Defence given attack and base: y = -defence solves c - C e^y - y = 0.
         own = stage.select("team_id", F.col("att").alias("_a"))
@@ -81,9 +88,10 @@ def fit_team_strengths(current: DataFrame, max_sweeps: int = 300, tol: float = 1
         )
         step = stage.join(c_sum, "team_id", "left").withColumn("_c", F.coalesce("_c", F.lit(0.0)))
         step, y = _apply_steps(step, _solve(F.col("c"), F.col("_c"), -F.col("dfn"), newton_steps))
+        dfn = F.col("dfn") + F.lit(omega) * ((-y) - F.col("dfn"))
         path = f"{work}/params-{sweep:04d}"
-        step.select("team_id", "att", (-y).alias("dfn"), (F.col("att") - F.col("_att_old")).alias("_da"),
-                    ((-y) - F.col("dfn")).alias("_dd")).write.parquet(path)
+        step.select("team_id", "att", dfn.alias("dfn"), (F.col("att") - F.col("_att_old")).alias("_da"),
+                    (dfn - F.col("dfn")).alias("_dd")).write.parquet(path)
         stored = spark.read.parquet(path)
         m = stored.agg(
             F.avg("att").alias("ma"), F.avg("dfn").alias("md"), F.max("_da").alias("da_hi"), F.min("_da").alias("da_lo"),
@@ -104,4 +112,7 @@ def fit_team_strengths(current: DataFrame, max_sweeps: int = 300, tol: float = 1
         base = new_base
         if change < tol:
             break
+        if change > last_change:
+            omega = 1.0
+        last_change = change
     return params.select("team_id", F.col("att").alias("attack"), F.col("dfn").alias("defence"), F.lit(base).alias("base"))
