@@ -112,6 +112,12 @@ def group_standings(matches: DataFrame, teams: DataFrame, stage_id: int = 1) ->
                         "goals_against", "goal_diff", "points", "place")
 
 
+def group_qualifiers(matches: DataFrame, teams: DataFrame, per_group: int = 2) -> DataFrame:
+    """The teams placed 1 to ``per_group`` in each group table (points, goal difference, goals for, id)."""
+    table = group_standings(matches, teams)
+    return table.where(F.col("place") <= per_group).select("group_id", "place", "team_id", "points", "goal_diff", "goals_for")
+
+
 def current_standings(feed: DataFrame, teams: DataFrame) -> DataFrame:
     """The group table on the current version of every match."""
     return group_standings(latest_results(feed), teams)

@@ -164,6 +164,19 @@ def scd_snapshot_as_of(history: DataFrame, on_date) -> DataFrame:
     return history.where((F.col("start_date") <= d) & (d <= F.col("end_date"))).select(*KEYS, "attr", "start_date")
 
 
+# The team attributes kept in the history, in the order they are shown as columns.
+TEAM_ATTRIBUTES = ("coach", "captain", "home_ground", "kit_sponsor", "kit_colours", "chairperson")
+
+
+def attributes_as_of(history: DataFrame, on_date, attributes: tuple[str, ...] = TEAM_ATTRIBUTES) -> DataFrame:
+    """One row per ``k1`` with one column per attribute: the values valid on ``on_date`` (null when none).
+
+    The attribute list is given, so the pivot needs no extra pass to find its columns.
+    """
+    snap = scd_snapshot_as_of(history, on_date).where(F.col("k2").isin(*attributes))
+    return snap.groupBy("k1").pivot("k2", list(attributes)).agg(F.first("attr"))
+
+
 def scd_change_counts(history: DataFrame) -> DataFrame:
     """Per key: number of versions, first start, last end and whether a version is open."""
     return history.groupBy(*KEYS).agg(

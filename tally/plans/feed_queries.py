@@ -114,6 +114,16 @@ GROUP_STANDINGS_SQL = f"WITH {_standings_sql('match_results')}"
 CURRENT_STANDINGS_SQL = f"WITH {CURRENT_CTE}, {_standings_sql('cur')}"
 
 
+def group_qualifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two teams at the top of each group table of current results, who go on to the semi-finals."""
+    tb = Tables(spark, tables_dir)
+    return results.group_qualifiers(results.latest_results(tb.match_results), tb.teams, per_group=2)
+
+
+GROUP_QUALIFIERS_SQL = f"""SELECT group_id, place, team_id, points, goal_diff, goals_for
+FROM ({CURRENT_STANDINGS_SQL}) WHERE place <= 2"""
+
+
 def match_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the feed breaking each data rule."""
     tb = Tables(spark, tables_dir)

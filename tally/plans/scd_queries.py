@@ -144,3 +144,17 @@ hn AS (SELECT DISTINCT {_NORM} FROM hk),
 uk AS (SELECT k1, k2, count(*) AS row_count FROM scd_updates GROUP BY k1, k2),
 un AS (SELECT k1, k2, {_NORM}, row_count FROM uk WHERE NOT EXISTS (SELECT 1 FROM hk WHERE hk.k1 = uk.k1 AND hk.k2 = uk.k2))
 SELECT k1, k2, norm_k1, norm_k2, row_count FROM un WHERE (norm_k1, norm_k2) IN (SELECT (norm_k1, norm_k2) FROM hn)"""
+
+
+def team_attributes_as_of(spark: SparkSession, tables_dir: str, on_date=dt.date(2024, 6, 30)) -> DataFrame:
+    """Every team's attributes (coach, captain, ...) as they stood on ``on_date``, one column each."""
+    return scd.attributes_as_of(Tables(spark, tables_dir).scd_history, on_date)
+
+
+TEAM_ATTRIBUTES_AS_OF_SQL = """WITH s AS (SELECT k1, k2, attr FROM scd_history
+  WHERE start_date <= DATE '2024-06-30' AND DATE '2024-06-30' <= end_date
+    AND k2 IN ('coach', 'captain', 'home_ground', 'kit_sponsor', 'kit_colours', 'chairperson'))
+SELECT k1, first(attr) FILTER (WHERE k2 = 'coach') AS coach, first(attr) FILTER (WHERE k2 = 'captain') AS captain,
+       first(attr) FILTER (WHERE k2 = 'home_ground') AS home_ground, first(attr) FILTER (WHERE k2 = 'kit_sponsor') AS kit_sponsor,
+       first(attr) FILTER (WHERE k2 = 'kit_colours') AS kit_colours, first(attr) FILTER (WHERE k2 = 'chairperson') AS chairperson
+FROM s GROUP BY k1"""
