@@ -100,7 +100,7 @@ def team_goals_join_job(spark: SparkSession, totals_path: str, teams_path: str,
     return back, out_dir
 
 
-def _typed_scd(spark: SparkSession, history_lines: DataFrame, update_lines: DataFrame, out_dir: str):
+def _typed_scd(history_lines: DataFrame, update_lines: DataFrame, out_dir: str):
     lines = history_lines.withColumn("kind", F.lit("history")).unionByName(update_lines.withColumn("kind", F.lit("updates")))
     good, bad = scd_src.ingest_scd_lines(lines, out_dir)
     return good.where(F.col("is_history")), good.where(~F.col("is_history")), bad
@@ -108,7 +108,7 @@ def _typed_scd(spark: SparkSession, history_lines: DataFrame, update_lines: Data
 
 def scd2_pairwise_job(spark: SparkSession, history_lines: DataFrame, update_lines: DataFrame, as_of, out_dir: str) -> tuple[DataFrame, str]:
     """Validate history and update lines, apply the pairwise merge and write one text file apart from both inputs."""
-    history, updates, _ = _typed_scd(spark, history_lines, update_lines, f"{out_dir}/ingest")
+    history, updates, _ = _typed_scd(history_lines, update_lines, f"{out_dir}/ingest")
     merged = scd.scd2_pairwise(history, updates, as_of)
     text = write_single_text(scd_src.format_scd(merged), f"{out_dir}/result")
     return merged, text
@@ -133,7 +133,7 @@ def scd2_cumulative_writeback_job(spark: SparkSession, store_root: str, update_l
     if current is None:
         raise FileNotFoundError(f"no committed history in {store_root}")
     history_lines = read_lines(spark, current.path, name_glob="part-*")
-    history, updates, _ = _typed_scd(spark, history_lines, update_lines, f"{work_dir}/ingest")
+    history, updates, _ = _typed_scd(history_lines, update_lines, f"{work_dir}/ingest")
     merged = scd.scd2_cumulative(history, updates, as_of)
     store.commit(scd_src.format_scd(merged), {"as_of": str(as_of)})
     return merged

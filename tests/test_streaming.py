@@ -83,3 +83,30 @@ def test_file_ingest_stream_loads_each_file_once(spark, scratch):
     want = valid_matches(classify_match_lines(read_lines(spark, watched, name_glob="batch-*", recursive=True, relative_to=watched)))
     assert rows(sink.matches()) == rows(want)
     assert [tuple(r) for r in sink.quarantine().select("source_file", "line_no").collect()] == [("2024/batch-1.csv", 2)]
+
+
+def test_scd_stream_refuses_rows_for_an_applied_day(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    history = spark.createDataFrame([("A", "x", "a", dt.date(2024, 1, 1), dt.date(9999, 12, 31))],
+                                    "k1 STRING, k2 STRING, attr STRING, start_date DATE, end_date DATE")
+    src = f"{scratch}/updates"
+    os.makedirs(src, exist_ok=True)
+    schema = pa.schema([("k1", pa.string()), ("k2", pa.string()), ("attr", pa.string()), ("seq", pa.int64()), ("batch_date", pa.date32())])
+
+    def batch(rows):
+        return pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
+
+    deliver(src, batch([("A", "x", "b", 1, dt.date(2025, 1, 1)), ("A", "x", "c", 2, dt.date(2025, 1, 2))]), 0)
+    query, applier = start_scd2_apply(spark, src, history, f"{scratch}/store", f"{scratch}/ck")
+    query.awaitTermination()
+    assert applier.applied() == dt.date(2025, 1, 1)
+    deliver(src, batch([("A", "x", "late", 3, dt.date(2025, 1, 1))]), 1)
+    query, applier = start_scd2_apply(spark, src, history, f"{scratch}/store", f"{scratch}/ck")
+    with pytest.raises(StreamingQueryException, match="already applied"):
+        query.awaitTermination()
+    assert sorted(r.attr for r in applier.finish().collect()) == ["a", "b", "c"]
