@@ -36,7 +36,7 @@ def test_store_ignores_an_unfinished_version(spark, scratch):
 def test_report_jobs_over_files(spark, scratch):
     files = f"{scratch}/incoming"
     body = "\n".join(",".join(map(str, m)) for m in MATCHES)
-    write(f"{files}/2024/batch-1.csv", "﻿match_id,team1,team2,team1_goals,team2_goals,stage_id\n" + body + "\n\n")
+    write(f"{files}/2024/batch-1.csv", "\ufeffmatch_id,team1,team2,team1_goals,team2_goals,stage_id\n" + body + "\n\n")
     write(f"{files}/batch-2.csv", "1,1,2,3,2,1\r\nbad line\r\n")
     write(f"{files}/notes.txt", "1,1,2,3,2,1\n")
     totals, out = jobs.report_from_files(spark, jobs.points_report_job, files, f"{scratch}/points")

@@ -26,7 +26,7 @@ def lines_df(spark, values, source="in/batch-1.csv"):
 def test_line_numbers_match_a_plain_read_across_splits(spark, scratch):
     body = "".join(f"{i},{'x' * (i % 7)}\n" for i in range(1, 30001))
     write(f"{scratch}/a/batch-big.csv", body)
-    write(f"{scratch}/batch-small.csv", "﻿one\r\ntwo\r\n\r\nthree\n")
+    write(f"{scratch}/batch-small.csv", "\ufeffone\r\ntwo\r\n\r\nthree\n")
     write(f"{scratch}/other.csv", "ignored\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
     try:
@@ -48,7 +48,7 @@ def test_scan_of_nothing_fails(spark, scratch):
 
 # Made-up delivered lines covering each way a match line can be malformed.
 ODD_MATCH_LINES = [
-    "id,home,away,home_goals,away_goals,stage", "﻿1,1,2,3,2,1", "2,1,5,0,0,1\r", "", "   ", "\t\r",
+    "id,home,away,home_goals,away_goals,stage", "\ufeff1,1,2,3,2,1", "2,1,5,0,0,1\r", "", "   ", "\t\r",
     "3,1,2, 3,2,1", "4,1,2,x,2,1", "5,1,2,,2,1", "6,1,2", "7,1,2,3,2", "8,1,2,3,2,1,extra",
     "9,1,2,3,2,1\r\r", "1234567890123456789,1,2,3,2,1", "10,1,2,٣,2,1", "11,1,2,+3,2,1",
 ]
@@ -100,9 +100,9 @@ def test_single_text_file(spark, scratch):
 
 
 def test_keyed_lines_keep_everything_but_trailing_commas(spark):
-    df = read_keyed(lines_df(spark, ["1,2,3,,", "1: 14", "", " a , b\r", "﻿k,v,"]))
+    df = read_keyed(lines_df(spark, ["1,2,3,,", "1: 14", "", " a , b\r", "\ufeffk,v,"]))
     got = {r.line_no: (r.key, r.fields) for r in df.collect()}
-    assert got == {1: ("1", ["2", "3"]), 2: ("1: 14", []), 3: ("", []), 4: (" a ", [" b\r"]), 5: ("﻿k", ["v"])}
+    assert got == {1: ("1", ["2", "3"]), 2: ("1: 14", []), 3: ("", []), 4: (" a ", [" b\r"]), 5: ("\ufeffk", ["v"])}
 
 
 def test_scd_lines_key_and_classify(spark):

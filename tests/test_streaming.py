@@ -72,7 +72,7 @@ def test_scd_stream_equals_daily_replay(spark, scratch):
 def test_file_ingest_stream_loads_each_file_once(spark, scratch):
     watched = f"{scratch}/incoming"
     os.makedirs(f"{watched}/2024", exist_ok=True)
-    files = {"2024/batch-1.csv": "1,1,2,3,2,1\nx,1,2,3,2,1\n", "batch-2.csv": "﻿2,3,4,0,0,1\r\n\r\n3,3,4,1,0,2\r\n"}
+    files = {"2024/batch-1.csv": "1,1,2,3,2,1\nx,1,2,3,2,1\n", "batch-2.csv": "\ufeff2,3,4,0,0,1\r\n\r\n3,3,4,1,0,2\r\n"}
     for name, text in files.items():
         with open(f"{watched}/{name}", "w", encoding="utf-8", newline="") as f:
             f.write(text)
