@@ -47,7 +47,7 @@ def scored(matches: DataFrame) -> DataFrame:
 
 def late_results(feed: DataFrame, hours: float = 24.0) -> DataFrame:
     """Distinct rows that arrived more than ``hours`` after kick-off, with the delay in hours."""
-    delay_us = F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(F.col("played_at").cast("timestamp"))
+    delay_us = F.expr("timestampdiff(MICROSECOND, played_at, ingested_at)")
     late = feed.where(delay_us > int(hours * 3_600_000_000)).select(
         "match_id", "ingested_at", "team1", "team2", "stage_id", "played_at",
         (delay_us / 3_600_000_000.0).alias("delay_hours"),

@@ -39,3 +39,20 @@ def test_latest_version_is_a_partial_aggregate(spark):
 def test_recent_form_limits_rows_before_the_shuffle(spark):
     physical = plan(fq.team_recent_form(spark, tables_dir("sf0.01")))
     assert "WindowGroupLimit" in physical
+
+
+def test_delays_do_not_depend_on_the_session_time_zone(spark):
+    import datetime as dt
+
+    from tally.operators.results import late_results
+
+    # Kick-off just before a daylight-saving change in New York; arrival 30 hours later.
+    row = (1, 1, 2, 1, 0, 1, dt.datetime(2024, 3, 9, 12, 0), dt.datetime(2024, 3, 10, 18, 0), None)
+    feed = spark.createDataFrame([row], "match_id BIGINT, team1 BIGINT, team2 BIGINT, team1_goals BIGINT, team2_goals BIGINT, "
+                                        "stage_id BIGINT, played_at TIMESTAMP_NTZ, ingested_at TIMESTAMP_NTZ, venue STRING")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert late_results(feed).first().delay_hours == 30.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
