@@ -158,6 +158,52 @@ def scd2_merge(history: DataFrame, updates: DataFrame, as_of, order_by: str | No
     return merged.unionByName(opened).select(*VERSION)
 
 
+def scd2_apply_batches(history: DataFrame, updates: DataFrame, batch_col: str = "batch_date",
+                       order_by: str = "seq") -> DataFrame:
+    """The history after applying every batch of ``updates`` in ``batch_col`` order with ``scd2_merge``, in one pass.
+
+    Applied day by day, the sound merge keeps a key's open version and, of each day's winning
+    value, only those that differ from the value before; every kept version ends the day before the
+    next one starts, and a first change on the open version's own start day replaces it. So per key
+    it is two windows over the open version and the daily winners, at most one row per day, instead
+    of one rewrite of the whole history per day. Closed versions and keys without updates pass
+    through. Fails, like the daily merge, when the first update day of a key precedes its open
+    start or is not after one of its closed ends.
+    """
+    winners = updates.groupBy(*KEYS, F.col(batch_col).alias("_day")).agg(
+        F.max(F.struct(F.col(order_by).alias("o"), F.col("attr").alias("a"))).alias("_w")
+    ).select(*KEYS, "_day", F.col("_w.a").alias("attr"))
+    first = winners.groupBy(*KEYS).agg(F.min("_day").alias("_first"))
+    tagged = history.select(*VERSION).join(first, KEYS, "left")
+    touched = F.col("_first").isNotNull()
+    is_open = F.col("end_date") == _open()
+    error = F.concat_ws(" ", F.lit("cannot apply the update batches to key"), "k1", "k2")
+    checked = tagged.withColumn(
+        "_ok",
+        F.when(touched & ~is_open & (F.col("end_date") >= F.col("_first")),
+               F.raise_error(F.concat(error, F.lit(": a closed version ends on or after the first update day"))))
+        .when(touched & is_open & (F.col("start_date") > F.col("_first")),
+              F.raise_error(F.concat(error, F.lit(": the open version starts after the first update day"))))
+        .otherwise(F.lit(True)),
+    ).where(F.col("_ok").isNotNull())
+    kept = checked.where(~touched | ~is_open).select(*VERSION)
+    elements = checked.where(touched & is_open).select(*KEYS, "attr", "start_date", F.lit(0).alias("_o")).unionByName(
+        winners.select(*KEYS, "attr", F.col("_day").alias("start_date"), F.lit(1).alias("_o"))
+    )
+    order = Window.partitionBy(*KEYS).orderBy("start_date", "_o")
+    changes = elements.withColumn("_prev", F.lag("attr").over(order)).withColumn("_rn", F.row_number().over(order)).where(
+        (F.col("_rn") == 1) | ~F.col("attr").eqNullSafe(F.col("_prev"))
+    )
+    versions = changes.withColumn("_next", F.lead("start_date").over(order)).where(
+        F.col("_next").isNull() | (F.col("_next") != F.col("start_date"))
+    )
+    opened = versions.select(
+        *KEYS, "attr", "start_date",
+        F.when(F.col("_next").isNull(), _open()).otherwise(F.date_sub("_next", 1)).alias("end_date"),
+    )
+    return kept.unionByName(opened)
+
+
 def scd_snapshot_as_of(history: DataFrame, on_date) -> DataFrame:
     """Each key's version covering ``on_date`` (both ends inclusive): ``(k1, k2, attr, start_date)``."""
     d = _date(on_date)

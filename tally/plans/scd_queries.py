@@ -158,3 +158,9 @@ SELECT k1, first(attr) FILTER (WHERE k2 = 'coach') AS coach, first(attr) FILTER
        first(attr) FILTER (WHERE k2 = 'home_ground') AS home_ground, first(attr) FILTER (WHERE k2 = 'kit_sponsor') AS kit_sponsor,
        first(attr) FILTER (WHERE k2 = 'kit_colours') AS kit_colours, first(attr) FILTER (WHERE k2 = 'chairperson') AS chairperson
 FROM s GROUP BY k1"""
+
+
+def scd2_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history after every daily update batch, applied in date order with the sound merge, in one pass."""
+    tb = Tables(spark, tables_dir)
+    return scd.scd2_apply_batches(tb.scd_history, tb.scd_updates)

@@ -146,3 +146,34 @@ def test_incremental_points_merge_any_split(spark, scratch):
         got = jobs.incremental_points_merge(spark, root, feed, through=through)
     assert sorted(tuple(r) for r in got.collect()) == want
     assert VersionedStore(spark, root).current().meta["last_day"] >= "2025-12-31"
+
+
+def test_one_pass_batch_application_equals_the_daily_replay(spark, scratch):
+    for scale in ("sf0.001", "odd"):
+        folder = os.path.join(os.path.dirname(tables_dir("sf0.01")), scale)
+        tb = Tables(spark, folder)
+        want = brute_force_replay([tuple(r) for r in tb.scd_history.collect()], [tuple(r) for r in tb.scd_updates.collect()])
+        got = scd.scd2_apply_batches(tb.scd_history, tb.scd_updates)
+        assert sorted((tuple(r) for r in got.collect()), key=repr) == want
+
+
+def test_one_pass_batch_application_handles_same_day_replacement_and_refusals(spark):
+    open_end = dt.date(9999, 12, 31)
+    h = spark.createDataFrame(
+        [("a", "x", "v", dt.date(2025, 1, 1), open_end), ("b", "x", "v", dt.date(2024, 1, 1), dt.date(2024, 6, 30))],
+        "k1 STRING, k2 STRING, attr STRING, start_date DATE, end_date DATE",
+    )
+    u = spark.createDataFrame(
+        [("a", "x", "w", 1, dt.date(2025, 1, 1)), ("a", "x", "w", 2, dt.date(2025, 1, 2)), ("a", "x", None, 3, dt.date(2025, 1, 3)),
+         ("b", "x", "n", 1, dt.date(2025, 1, 2)), ("c", "x", "z", 1, dt.date(2025, 1, 2)), ("c", "x", "y", 2, dt.date(2025, 1, 2))],
+        "k1 STRING, k2 STRING, attr STRING, seq BIGINT, batch_date DATE",
+    )
+    got = sorted((tuple(r) for r in scd.scd2_apply_batches(h, u).collect()), key=repr)
+    assert got == sorted([
+        ("a", "x", "w", dt.date(2025, 1, 1), dt.date(2025, 1, 2)), ("a", "x", None, dt.date(2025, 1, 3), open_end),
+        ("b", "x", "v", dt.date(2024, 1, 1), dt.date(2024, 6, 30)), ("b", "x", "n", dt.date(2025, 1, 2), open_end),
+        ("c", "x", "y", dt.date(2025, 1, 2), open_end),
+    ], key=repr)
+    late = spark.createDataFrame([("b", "x", "n", 1, dt.date(2024, 6, 1))], "k1 STRING, k2 STRING, attr STRING, seq BIGINT, batch_date DATE")
+    with pytest.raises(Exception, match="cannot apply the update batches"):
+        scd.scd2_apply_batches(h, late).collect()
