@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import estimates, quality, results, scd
+from tally.operators.brackets import knockout_brackets
 from tally.operators.strength import fit_team_strengths
 from tally.sources.tables import Tables
 
@@ -231,3 +232,8 @@ DEFAULT_BATCH_DATE = dt.date(2025, 1, 1)
 def team_strength_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attack and defence strengths per team from current results (penalised Poisson goals model)."""
     return fit_team_strengths(results.latest_results(_feed(spark, tables_dir)), tol=1e-8)
+
+
+def tournament_bracket_reconstruction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each final of the current results with the semi-finals and third-place match that led to it."""
+    return knockout_brackets(results.latest_results(_feed(spark, tables_dir)))
