@@ -66,7 +66,8 @@ def knockout_brackets(current: DataFrame) -> DataFrame:
         F.least("team1", "team2").alias("_p1"), F.greatest("team1", "team2").alias("_p2"),
         "played_at", F.lit(1).alias("_kind"), F.col("match_id").alias("_third"),
     )
-    after = Window.partitionBy("_p1", "_p2").orderBy("played_at", "_kind").rowsBetween(1, Window.unboundedFollowing)
+    # Third-place matches sort before a request at the same instant, so only strictly later ones count.
+    after = Window.partitionBy("_p1", "_p2").orderBy("played_at", F.desc("_kind")).rowsBetween(1, Window.unboundedFollowing)
     third = losers.unionByName(thirds).withColumn("_next", F.first("_third", ignorenulls=True).over(after)).where(
         F.col("_kind") == 0
     ).select("final_id", F.col("_next").alias("third_place_match_id"))

@@ -74,7 +74,7 @@ def scd2_merge(spark: SparkSession, tables_dir: str, as_of=BATCH_DATE) -> DataFr
 
 
 SCD2_MERGE_SQL = """WITH w AS (
-  SELECT k1, k2, arg_max(attr, seq) AS new_attr FROM scd_updates WHERE batch_date = DATE '2025-01-01' GROUP BY k1, k2),
+  SELECT k1, k2, (list(attr ORDER BY seq DESC))[1] AS new_attr FROM scd_updates WHERE batch_date = DATE '2025-01-01' GROUP BY k1, k2),
 h AS (SELECT h.*, w.new_attr, w.k1 IS NOT NULL AS upd FROM scd_history h LEFT JOIN w USING (k1, k2)),
 kept AS (SELECT k1, k2, attr, start_date, end_date FROM h
          WHERE NOT upd OR end_date <> DATE '9999-12-31' OR attr IS NOT DISTINCT FROM new_attr),
@@ -164,3 +164,22 @@ def scd2_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history after every daily update batch, applied in date order with the sound merge, in one pass."""
     tb = Tables(spark, tables_dir)
     return scd.scd2_apply_batches(tb.scd_history, tb.scd_updates)
+
+
+# Applying the daily batches in date order with the sound merge: per key, the open version and each
+# day's winning value that differs from the one before become versions, each ending the day before
+# the next starts; a change on the open version's own start day replaces it.
+SCD2_BACKFILL_SQL = """WITH w AS (
+  SELECT k1, k2, batch_date AS d, (list(attr ORDER BY seq DESC))[1] AS attr FROM scd_updates GROUP BY k1, k2, batch_date),
+f AS (SELECT k1, k2, min(d) AS first_day FROM w GROUP BY k1, k2),
+h AS (SELECT h.*, f.first_day FROM scd_history h LEFT JOIN f USING (k1, k2)),
+kept AS (SELECT k1, k2, attr, start_date, end_date FROM h WHERE first_day IS NULL OR end_date <> DATE '9999-12-31'),
+e AS (SELECT k1, k2, attr, start_date, 0 AS o FROM h WHERE first_day IS NOT NULL AND end_date = DATE '9999-12-31'
+      UNION ALL SELECT k1, k2, attr, d, 1 FROM w),
+c AS (SELECT *, lag(attr) OVER (PARTITION BY k1, k2 ORDER BY start_date, o) AS prev,
+             row_number() OVER (PARTITION BY k1, k2 ORDER BY start_date, o) AS rn FROM e),
+k AS (SELECT * FROM c WHERE rn = 1 OR attr IS DISTINCT FROM prev),
+v AS (SELECT *, lead(start_date) OVER (PARTITION BY k1, k2 ORDER BY start_date, o) AS nxt FROM k)
+SELECT * FROM kept
+UNION ALL SELECT k1, k2, attr, start_date, CASE WHEN nxt IS NULL THEN DATE '9999-12-31' ELSE CAST(nxt - 1 AS DATE) END
+FROM v WHERE nxt IS NULL OR nxt <> start_date"""
