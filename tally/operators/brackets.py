@@ -2,8 +2,9 @@
 
 The feed carries no tournament id, so the bracket is rebuilt from teams and kick-off times: for
 each finalist, the semi-final that fed the final is that team's latest semi-final win before the
-final's kick-off; the third-place match is the first stage-3 match between the two losers of those
-semi-finals played after both of them. A link that cannot be found is null.
+final's kick-off (ties on kick-off go to the higher match id); the third-place match is the first
+stage-3 match between the two losers of those semi-finals played after both of them (ties to the
+lower match id). A link that cannot be found is null.
 
 Both look-ups are as-of joins done with one window each (the latest earlier event per team, the
 first later event per pair of teams), so a team or pair with very many matches is scanned once in
@@ -42,7 +43,9 @@ def knockout_brackets(current: DataFrame) -> DataFrame:
             F.struct(F.col("match_id").alias("id"), F.col("opponent_id").alias("loser"), F.col("played_at").alias("at")).alias("_semi"),
         )
     )
-    before = Window.partitionBy("team_id").orderBy("played_at", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("team_id").orderBy("played_at", "_kind", F.col("_semi.id")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     fed = events.withColumn("_last", F.last("_semi", ignorenulls=True).over(before)).where(F.col("_kind") == 0)
     per_final = fed.groupBy("final_id").agg(
         F.max(F.when(F.col("side") == 1, F.struct("team_id", "_last"))).alias("_a"),
@@ -67,7 +70,9 @@ def knockout_brackets(current: DataFrame) -> DataFrame:
         "played_at", F.lit(1).alias("_kind"), F.col("match_id").alias("_third"),
     )
     # Third-place matches sort before a request at the same instant, so only strictly later ones count.
-    after = Window.partitionBy("_p1", "_p2").orderBy("played_at", F.desc("_kind")).rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy("_p1", "_p2").orderBy("played_at", F.desc("_kind"), "_third").rowsBetween(
+        1, Window.unboundedFollowing
+    )
     third = losers.unionByName(thirds).withColumn("_next", F.first("_third", ignorenulls=True).over(after)).where(
         F.col("_kind") == 0
     ).select("final_id", F.col("_next").alias("third_place_match_id"))

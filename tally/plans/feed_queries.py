@@ -244,12 +244,16 @@ sw AS (SELECT team1 AS team_id, match_id, team2 AS loser, played_at FROM cur WHE
        UNION ALL SELECT team2, match_id, team1, played_at FROM cur WHERE stage_id = 2 AND team2_goals > team1_goals),
 f AS (SELECT match_id, played_at, team1, team2 FROM cur WHERE stage_id = 4),
 fa AS (SELECT f.*, s.match_id AS semi_a, s.loser AS loser_a, s.played_at AS at_a
-       FROM f ASOF LEFT JOIN sw s ON f.team1 = s.team_id AND f.played_at > s.played_at),
+       FROM f LEFT JOIN sw s ON f.team1 = s.team_id AND s.played_at < f.played_at
+       QUALIFY row_number() OVER (PARTITION BY f.match_id ORDER BY s.played_at DESC NULLS LAST, s.match_id DESC) = 1),
 fb AS (SELECT fa.*, s.match_id AS semi_b, s.loser AS loser_b, s.played_at AS at_b
-       FROM fa ASOF LEFT JOIN sw s ON fa.team2 = s.team_id AND fa.played_at > s.played_at),
+       FROM fa LEFT JOIN sw s ON fa.team2 = s.team_id AND s.played_at < fa.played_at
+       QUALIFY row_number() OVER (PARTITION BY fa.match_id ORDER BY s.played_at DESC NULLS LAST, s.match_id DESC) = 1),
 fc AS (SELECT *, least(loser_a, loser_b) AS p1, greatest(loser_a, loser_b) AS p2, greatest(at_a, at_b) AS after FROM fb),
-t AS (SELECT least(team1, team2) AS p1, greatest(team1, team2) AS p2, played_at, match_id FROM cur WHERE stage_id = 3)
-SELECT fc.match_id AS final_match_id, fc.played_at AS final_played_at, fc.team1 AS team_a, fc.team2 AS team_b,
-       fc.semi_a AS semi_a_match_id, fc.semi_b AS semi_b_match_id, t.match_id AS third_place_match_id,
-       (fc.semi_a IS NOT NULL AND fc.semi_b IS NOT NULL AND t.match_id IS NOT NULL) AS complete
-FROM fc ASOF LEFT JOIN t ON fc.p1 = t.p1 AND fc.p2 = t.p2 AND t.played_at > fc.after"""
+t AS (SELECT least(team1, team2) AS p1, greatest(team1, team2) AS p2, played_at, match_id FROM cur WHERE stage_id = 3),
+ft AS (SELECT fc.*, t.match_id AS third FROM fc LEFT JOIN t ON fc.p1 = t.p1 AND fc.p2 = t.p2 AND t.played_at > fc.after
+       QUALIFY row_number() OVER (PARTITION BY fc.match_id ORDER BY t.played_at NULLS LAST, t.match_id) = 1)
+SELECT match_id AS final_match_id, played_at AS final_played_at, team1 AS team_a, team2 AS team_b,
+       semi_a AS semi_a_match_id, semi_b AS semi_b_match_id, third AS third_place_match_id,
+       (semi_a IS NOT NULL AND semi_b IS NOT NULL AND third IS NOT NULL) AS complete
+FROM ft"""
