@@ -6,16 +6,17 @@ final's kick-off (ties on kick-off go to the higher match id); the third-place m
 stage-3 match between the two losers of those semi-finals played after both of them (ties to the
 lower match id). A link that cannot be found is null.
 
-Both look-ups are as-of joins done with one window each (the latest earlier event per team, the
-first later event per pair of teams), so a team or pair with very many matches is scanned once in
-time order and no pairs of its matches are ever formed.
+Both look-ups are as-of joins (the latest earlier event per team, the first later event per pair
+of teams) done with ``keyed.last_before`` over range-partitioned slices, so no pairs of a team's
+matches are formed and a team with a large share of all matches is still spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.operators.keyed import last_before
 from tally.operators.results import scored
 from tally.operators.tournament import FINAL, SEMI_FINAL, THIRD_PLACE, sides
 
@@ -43,10 +44,9 @@ def knockout_brackets(current: DataFrame) -> DataFrame:
             F.struct(F.col("match_id").alias("id"), F.col("opponent_id").alias("loser"), F.col("played_at").alias("at")).alias("_semi"),
         )
     )
-    before = Window.partitionBy("team_id").orderBy("played_at", "_kind", F.col("_semi.id")).rowsBetween(
-        Window.unboundedPreceding, -1
+    fed = last_before(events, ["team_id"], [F.col("played_at"), F.col("_kind"), F.col("_semi.id")], "_semi", "_last").where(
+        F.col("_kind") == 0
     )
-    fed = events.withColumn("_last", F.last("_semi", ignorenulls=True).over(before)).where(F.col("_kind") == 0)
     per_final = fed.groupBy("final_id").agg(
         F.max(F.when(F.col("side") == 1, F.struct("team_id", "_last"))).alias("_a"),
         F.max(F.when(F.col("side") == 2, F.struct("team_id", "_last"))).alias("_b"),
@@ -69,11 +69,10 @@ def knockout_brackets(current: DataFrame) -> DataFrame:
         F.least("team1", "team2").alias("_p1"), F.greatest("team1", "team2").alias("_p2"),
         "played_at", F.lit(1).alias("_kind"), F.col("match_id").alias("_third"),
     )
-    # Third-place matches sort before a request at the same instant, so only strictly later ones count.
-    after = Window.partitionBy("_p1", "_p2").orderBy("played_at", F.desc("_kind"), "_third").rowsBetween(
-        1, Window.unboundedFollowing
-    )
-    third = losers.unionByName(thirds).withColumn("_next", F.first("_third", ignorenulls=True).over(after)).where(
+    # Walking back in time, the last third-place match before a request is the first one after it;
+    # at the same instant the request comes first, so only strictly later matches count.
+    backwards = [F.desc("played_at"), F.asc("_kind"), F.desc("_third")]
+    third = last_before(losers.unionByName(thirds), ["_p1", "_p2"], backwards, "_third", "_next").where(
         F.col("_kind") == 0
     ).select("final_id", F.col("_next").alias("third_place_match_id"))
     out = brackets.join(third, "final_id", "left")

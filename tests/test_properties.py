@@ -80,3 +80,14 @@ def test_value_lists_and_group_sizes(spark, rows):
     sizes = keyed.key_group_size(df, ["k"]).collect()
     assert len(sizes) == len(rows)
     assert all(r.n == sum(1 for kk, _ in rows if kk == r.k) for r in sizes)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 60), st.one_of(st.none(), st.integers(0, 9))),
+                max_size=60), st.sampled_from([1, 3, 8]))
+def test_last_before_equals_a_scan(spark, rows, slices):
+    df = spark.createDataFrame([(i, k, t, v) for i, (k, t, v) in enumerate(rows)], "id BIGINT, k STRING, t BIGINT, v BIGINT")
+    got = {r.id: r.prev for r in keyed.last_before(df, ["k"], [F.col("t"), F.col("id")], "v", "prev", slices).collect()}
+    for i, (k, t, _) in enumerate(rows):
+        earlier = sorted((tt, j, vv) for j, (kk, tt, vv) in enumerate(rows) if kk == k and (tt, j) < (t, i) and vv is not None)
+        assert got[i] == (earlier[-1][2] if earlier else None)
