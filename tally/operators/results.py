@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.columns import side_points
+from tally.operators.keyed import sliced_row_number
 from tally.operators.tournament import sides, top_k
 
 FEED_COLUMNS = ("match_id", "team1", "team2", "team1_goals", "team2_goals", "stage_id",
@@ -104,10 +105,10 @@ def group_standings(matches: DataFrame, teams: DataFrame, stage_id: int = 1) ->
     table = grouped.withColumn("goal_diff", F.col("goals_for") - F.col("goals_against")).withColumn(
         "points", 3 * F.col("won") + F.col("drawn")
     )
-    order = Window.partitionBy("group_id").orderBy(
-        F.desc("points"), F.desc("goal_diff"), F.desc("goals_for"), F.asc("team_id")
-    )
-    table = table.withColumn("place", F.row_number().over(order).cast("bigint"))
+    # Places are numbered over range-partitioned slices, so even a group holding a large share of
+    # all teams is ranked by many tasks.
+    order = [F.desc("points"), F.desc("goal_diff"), F.desc("goals_for"), F.asc("team_id")]
+    table = sliced_row_number(table, ["group_id"], order, "place")
     return table.select("group_id", "team_id", "played", "won", "drawn", "lost", "goals_for",
                         "goals_against", "goal_diff", "points", "place")
 

@@ -83,7 +83,7 @@ def test_value_lists_and_group_sizes(spark, rows):
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 60), st.one_of(st.none(), st.integers(0, 9))),
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", None]), st.integers(0, 60), st.one_of(st.none(), st.integers(0, 9))),
                 max_size=60), st.sampled_from([1, 3, 8]))
 def test_last_before_equals_a_scan(spark, rows, slices):
     df = spark.createDataFrame([(i, k, t, v) for i, (k, t, v) in enumerate(rows)], "id BIGINT, k STRING, t BIGINT, v BIGINT")
@@ -91,3 +91,15 @@ def test_last_before_equals_a_scan(spark, rows, slices):
     for i, (k, t, _) in enumerate(rows):
         earlier = sorted((tt, j, vv) for j, (kk, tt, vv) in enumerate(rows) if kk == k and (tt, j) < (t, i) and vv is not None)
         assert got[i] == (earlier[-1][2] if earlier else None)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", None]), st.integers(0, 5)), max_size=60), st.sampled_from([1, 3, 8]))
+def test_sliced_row_number_equals_a_window(spark, rows, slices):
+    from pyspark.sql import Window
+
+    df = spark.createDataFrame([(i, k, p) for i, (k, p) in enumerate(rows)], "id BIGINT, k STRING, p BIGINT")
+    order = [F.desc("p"), F.asc("id")]
+    got = {r.id: r.pos for r in keyed.sliced_row_number(df, ["k"], order, "pos", slices).collect()}
+    want = {r.id: r.pos for r in df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order))).collect()}
+    assert got == want
