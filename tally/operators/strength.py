@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tally.operators.results import scored
@@ -90,13 +90,15 @@ def fit_team_strengths(current: DataFrame, max_sweeps: int = 300, tol: float = 1
         step, y = _apply_steps(step, _solve(F.col("c"), F.col("_c"), -F.col("dfn"), newton_steps))
         dfn = F.col("dfn") + F.lit(omega) * ((-y) - F.col("dfn"))
         path = f"{work}/params-{sweep:04d}"
+        # The means and the change bounds are observed while the parameters are written: no extra job.
+        seen = Observation()
         step.select("team_id", "att", dfn.alias("dfn"), (F.col("att") - F.col("_att_old")).alias("_da"),
-                    (dfn - F.col("dfn")).alias("_dd")).write.parquet(path)
+                    (dfn - F.col("dfn")).alias("_dd")).observe(
+            seen, F.avg("att").alias("ma"), F.avg("dfn").alias("md"), F.max("_da").alias("da_hi"),
+            F.min("_da").alias("da_lo"), F.max("_dd").alias("dd_hi"), F.min("_dd").alias("dd_lo"),
+        ).write.parquet(path)
         stored = spark.read.parquet(path)
-        m = stored.agg(
-            F.avg("att").alias("ma"), F.avg("dfn").alias("md"), F.max("_da").alias("da_hi"), F.min("_da").alias("da_lo"),
-            F.max("_dd").alias("dd_hi"), F.min("_dd").alias("dd_lo"),
-        ).first()
+        m = seen.get
         # A common shift of every attack (or defence) against base leaves the likelihood unchanged; the
         # penalty is least when both means are zero, which the optimum satisfies, so move there exactly.
         params = stored.select("team_id", (F.col("att") - m["ma"]).alias("att"), (F.col("dfn") - m["md"]).alias("dfn"))
