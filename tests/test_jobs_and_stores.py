@@ -177,3 +177,45 @@ def test_one_pass_batch_application_handles_same_day_replacement_and_refusals(sp
     late = spark.createDataFrame([("b", "x", "n", 1, dt.date(2024, 6, 1))], "k1 STRING, k2 STRING, attr STRING, seq BIGINT, batch_date DATE")
     with pytest.raises(Exception, match="cannot apply the update batches"):
         scd.scd2_apply_batches(h, late).collect()
+
+
+class _StopBeforeMarking(Exception):
+    pass
+
+
+def _crash_next_commit(monkeypatch):
+    """Make the next commit write its data and then stop before marking it committed."""
+    original = VersionedStore.commit
+
+    def crashing(self, df, meta=None):
+        monkeypatch.setattr(VersionedStore, "commit", original)
+        df.write.format(self.fmt).save(f"{self.root}/v-99999999-halfdone")
+        raise _StopBeforeMarking()
+
+    monkeypatch.setattr(VersionedStore, "commit", crashing)
+
+
+def test_daily_replay_resumes_after_a_stop_inside_a_day(spark, scratch, monkeypatch):
+    tb = Tables(spark, tables_dir("sf0.001"))
+    want = brute_force_replay([tuple(r) for r in tb.scd_history.collect()], [tuple(r) for r in tb.scd_updates.collect()])
+    root = f"{scratch}/replay"
+    jobs.scd2_daily_replay(spark, root, tb.scd_history, tb.scd_updates, through=dt.date(2025, 1, 5))
+    _crash_next_commit(monkeypatch)
+    with pytest.raises(_StopBeforeMarking):
+        jobs.scd2_daily_replay(spark, root, tb.scd_history, tb.scd_updates)
+    assert VersionedStore(spark, root).current().meta["applied"] == "2025-01-05"
+    got = jobs.scd2_daily_replay(spark, root, tb.scd_history, tb.scd_updates)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == want
+
+
+def test_points_merge_resumes_after_a_stop_inside_a_run(spark, scratch, monkeypatch):
+    feed = Tables(spark, tables_dir("sf0.001")).match_results
+    want = sorted(tuple(r) for r in tournament.total_points(feed).collect())
+    root = f"{scratch}/points"
+    jobs.incremental_points_merge(spark, root, feed, through="2024-06-30")
+    _crash_next_commit(monkeypatch)
+    with pytest.raises(_StopBeforeMarking):
+        jobs.incremental_points_merge(spark, root, feed, through="2025-03-31")
+    assert VersionedStore(spark, root).current().meta["last_day"] <= "2024-06-30"
+    got = jobs.incremental_points_merge(spark, root, feed)
+    assert sorted(tuple(r) for r in got.collect()) == want
