@@ -53,3 +53,16 @@ def test_fit_matches_full_newton(spark):
     assert set(got) == set(want)
     for t in want:
         assert np.allclose(got[t], want[t], atol=1e-7), (t, got[t], want[t])
+
+
+def test_fit_warns_when_it_stops_before_converging(spark):
+    import pytest
+
+    t0 = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame(
+        [(1, 1, 2, 3, 0, 1, t0, t0, None), (2, 2, 3, 1, 1, 1, t0, t0, None), (3, 3, 1, 0, 2, 1, t0, t0, None)],
+        "match_id BIGINT, team1 BIGINT, team2 BIGINT, team1_goals BIGINT, team2_goals BIGINT, stage_id BIGINT, "
+        "played_at TIMESTAMP_NTZ, ingested_at TIMESTAMP_NTZ, venue STRING",
+    )
+    with pytest.warns(UserWarning, match="stopped after 2 sweeps"):
+        fit_team_strengths(df, max_sweeps=2, tol=1e-12).collect()
