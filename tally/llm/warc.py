@@ -171,4 +171,5 @@ def read_archives(spark: SparkSession, archives: DataFrame, split_bytes: int = S
                     if held:
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*held), kinds)], names)
 
-    return ranges.repartition("path", "start").mapInArrow(run, RECORD)
+    tasks = archives.agg(F.sum(F.ceil(F.col("size") / split_bytes))).first()[0]
+    return ranges.repartition(max(1, int(tasks or 0))).mapInArrow(run, RECORD)  # a fixed number, or the few small rows would share a task
