@@ -1,83 +1,49 @@
-"""Knockout brackets: which semi-finals and third-place match lead to each final.
-
-The feed carries no tournament id, so the bracket is rebuilt from teams and kick-off times: for
-each finalist, the semi-final that fed the final is that team's latest semi-final win before the
-final's kick-off (ties on kick-off go to the higher match id); the third-place match is the first
-stage-3 match between the two losers of those semi-finals played after both of them (ties to the
-lower match id). A link that cannot be found is null.
-
-Both look-ups are as-of joins (the latest earlier event per team, the first later event per pair
-of teams) done with ``keyed.last_before`` over range-partitioned slices, so no pairs of a team's
-matches are formed and a team with a large share of all matches is still spread over many tasks.
-"""
+"""Knockout brackets of tournaments: who won each semi-final, and which later matches it fed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.operators.keyed import last_before
-from tally.operators.results import scored
-from tally.operators.tournament import FINAL, SEMI_FINAL, THIRD_PLACE, sides
+SEMI_FINAL, THIRD_PLACE, FINAL = 2, 3, 4
 
 
-def knockout_brackets(current: DataFrame) -> DataFrame:
-    """One row per final of ``current`` (one row per match) with its semi-finals and third-place match."""
-    semi_wins = sides(scored(current.where(F.col("stage_id") == SEMI_FINAL)), "played_at").where(
-        F.col("goals_for") > F.col("goals_against")
-    )
-    finals = current.where(F.col("stage_id") == FINAL).select("match_id", "played_at", "team1", "team2")
-    final_sides = finals.select(
-        F.col("match_id").alias("final_id"), "played_at",
-        F.inline(F.array(
-            F.struct(F.lit(1).alias("side"), F.col("team1").alias("team_id")),
-            F.struct(F.lit(2).alias("side"), F.col("team2").alias("team_id")),
-        )),
-    )
-    # Finals sort before semi-finals at the same instant, so only strictly earlier wins count.
-    events = final_sides.select(
-        "team_id", "played_at", F.lit(0).alias("_kind"), "final_id", "side", F.lit(None).cast("struct<id:bigint,loser:bigint,at:timestamp_ntz>").alias("_semi")
-    ).unionByName(
-        semi_wins.select(
-            "team_id", "played_at", F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("final_id"),
-            F.lit(None).cast("int").alias("side"),
-            F.struct(F.col("match_id").alias("id"), F.col("opponent_id").alias("loser"), F.col("played_at").alias("at")).alias("_semi"),
-        )
-    )
-    fed = last_before(events, ["team_id"], [F.col("played_at"), F.col("_kind"), F.col("_semi.id")], "_semi", "_last").where(
-        F.col("_kind") == 0
-    )
-    per_final = fed.groupBy("final_id").agg(
-        F.max(F.when(F.col("side") == 1, F.struct("team_id", "_last"))).alias("_a"),
-        F.max(F.when(F.col("side") == 2, F.struct("team_id", "_last"))).alias("_b"),
-        F.max("played_at").alias("final_played_at"),
-    )
-    brackets = per_final.select(
-        "final_id", "final_played_at",
-        F.col("_a.team_id").alias("team_a"), F.col("_b.team_id").alias("team_b"),
-        F.col("_a._last").alias("_sa"), F.col("_b._last").alias("_sb"),
-    )
-    # Third place: the first stage-3 match of the two semi-final losers after both semi-finals.
-    losers = brackets.where(F.col("_sa").isNotNull() & F.col("_sb").isNotNull()).select(
-        "final_id",
-        F.least("_sa.loser", "_sb.loser").alias("_p1"), F.greatest("_sa.loser", "_sb.loser").alias("_p2"),
-        F.greatest("_sa.at", "_sb.at").alias("played_at"),
-        F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("_third"),
-    )
-    thirds = current.where(F.col("stage_id") == THIRD_PLACE).select(
-        F.lit(None).cast("bigint").alias("final_id"),
-        F.least("team1", "team2").alias("_p1"), F.greatest("team1", "team2").alias("_p2"),
-        "played_at", F.lit(1).alias("_kind"), F.col("match_id").alias("_third"),
-    )
-    # Walking back in time, the last third-place match before a request is the first one after it;
-    # at the same instant the request comes first, so only strictly later matches count.
-    backwards = [F.desc("played_at"), F.asc("_kind"), F.desc("_third")]
-    third = last_before(losers.unionByName(thirds), ["_p1", "_p2"], backwards, "_third", "_next").where(
-        F.col("_kind") == 0
-    ).select("final_id", F.col("_next").alias("third_place_match_id"))
-    out = brackets.join(third, "final_id", "left")
-    return out.select(
-        F.col("final_id").alias("final_match_id"), "final_played_at", "team_a", "team_b",
-        F.col("_sa.id").alias("semi_a_match_id"), F.col("_sb.id").alias("semi_b_match_id"), "third_place_match_id",
-        (F.col("_sa").isNotNull() & F.col("_sb").isNotNull() & F.col("third_place_match_id").isNotNull()).alias("complete"),
+def _plays(team: Column, match: Column) -> Column:
+    return F.coalesce((team == match["team1"]) | (team == match["team2"]), F.lit(False))
+
+
+def _ahead(one: str, two: str) -> Column:
+    """1 or 2 for the side with more, else null."""
+    return F.when(F.col(one) > F.col(two), 1).when(F.col(one) < F.col(two), 2)
+
+
+def knockout_brackets(current: DataFrame, teams: DataFrame) -> DataFrame:
+    """One row per semi-final of ``current`` (one row per match) with its winner, loser, final and third-place match.
+
+    The final (third-place match) is the latest of the same tournament in which at least one of the semi-final's
+    teams plays. Goals decide, then penalties; where both leave it open, the only side that plays the final has
+    won. A semi-final without a known winner has null names, as has a team without a record.
+    """
+    sides = ["team1", "team2", "team1_goals", "team2_goals", "team1_penalties", "team2_penalties"]
+    semis = current.where(F.col("stage_id") == SEMI_FINAL).select(F.col("match_id").alias("semi_final_id"), "tournament_id", *sides)
+    later = current.where(F.col("stage_id").isin(THIRD_PLACE, FINAL)).select(
+        "tournament_id", F.col("stage_id").alias("_stage"), F.struct("played_at", "match_id", "team1", "team2").alias("_match")
+    )
+    fed = _plays(F.col("team1"), F.col("_match")) | _plays(F.col("team2"), F.col("_match"))
+    linked = semis.join(later, "tournament_id", "left").groupBy("semi_final_id", "tournament_id", *sides).agg(
+        F.max(F.when(fed & (F.col("_stage") == FINAL), F.col("_match"))).alias("_final"),
+        F.max(F.when(fed & (F.col("_stage") == THIRD_PLACE), F.col("_match"))).alias("_third"),
+    )
+    one, two = _plays(F.col("team1"), F.col("_final")), _plays(F.col("team2"), F.col("_final"))
+    by_penalties = F.when(F.col("team1_goals") == F.col("team2_goals"), _ahead("team1_penalties", "team2_penalties"))
+    side = F.coalesce(_ahead("team1_goals", "team2_goals"), by_penalties, F.when(one & ~two, 1).when(two & ~one, 2))
+    decided = linked.withColumn("_side", side).select(
+        "semi_final_id", "tournament_id",
+        F.when(F.col("_side") == 1, F.col("team1")).when(F.col("_side") == 2, F.col("team2")).alias("winner"),
+        F.when(F.col("_side") == 1, F.col("team2")).when(F.col("_side") == 2, F.col("team1")).alias("loser"),
+        F.col("_final.match_id").alias("final_id"), F.col("_third.match_id").alias("third_place_id"),
+    )
+    names = {who: teams.select(F.col("team_id").alias(who), F.col("team_name").alias(f"{who}_name")) for who in ("winner", "loser")}
+    return decided.join(names["winner"], "winner", "left").join(names["loser"], "loser", "left").select(
+        "semi_final_id", "tournament_id", "winner", "winner_name", "loser", "loser_name", "final_id", "third_place_id"
     )

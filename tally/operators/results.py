@@ -14,10 +14,6 @@ from tally.functions.columns import side_points
 from tally.operators.keyed import sliced_row_number
 from tally.operators.tournament import sides, top_k
 
-FEED_COLUMNS = ("match_id", "team1", "team2", "team1_goals", "team2_goals", "stage_id",
-                "played_at", "ingested_at", "venue")
-
-
 def dedup_results(feed: DataFrame) -> DataFrame:
     """One row per distinct feed row (all columns compared, nulls equal); corrections stay."""
     return feed.dropDuplicates()
@@ -121,4 +117,5 @@ def group_qualifiers(matches: DataFrame, teams: DataFrame, per_group: int = 2) -
 
 def current_standings(feed: DataFrame, teams: DataFrame) -> DataFrame:
     """The group table on the current version of every match."""
-    return group_standings(latest_results(feed), teams)
+    played = feed.select("match_id", "ingested_at", "team1", "team2", "team1_goals", "team2_goals", "stage_id")
+    return group_standings(latest_results(played), teams)

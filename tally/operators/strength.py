@@ -15,7 +15,6 @@ the plan short.
 from __future__ import annotations
 
 import math
-import warnings
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -119,5 +118,5 @@ def fit_team_strengths(current: DataFrame, max_sweeps: int = 300, tol: float = 1
             omega = 1.0
         last_change = change
     else:
-        warnings.warn(f"strength fit stopped after {max_sweeps} sweeps with a last change of {change:.3g} (tolerance {tol:g})")
+        raise RuntimeError(f"the strength fit did not converge in {max_sweeps} sweeps: last change {change:.3g}, tolerance {tol:g}")
     return params.select("team_id", F.col("att").alias("attack"), F.col("dfn").alias("defence"), F.lit(base).alias("base"))

@@ -6,9 +6,8 @@ over views named like the tables.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tally.operators import estimates, quality, results, scd
 from tally.operators.brackets import knockout_brackets
@@ -30,6 +29,11 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).match_results
 
 
+def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current results without the venue, which can be long and which no analysis needs."""
+    return results.latest_results(_feed(spark, tables_dir).drop("venue"))
+
+
 def match_results_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed without exact redeliveries."""
     return results.dedup_results(_feed(spark, tables_dir))
@@ -58,7 +62,7 @@ FROM match_results WHERE ingested_at > played_at + INTERVAL 24 HOUR"""
 
 def biggest_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest winning margins among current results."""
-    return results.biggest_wins(results.latest_results(_feed(spark, tables_dir)), k=10)
+    return results.biggest_wins(_current(spark, tables_dir), k=10)
 
 
 BIGGEST_WINS_SQL = f"""WITH {CURRENT_CTE}, s AS (
@@ -71,7 +75,7 @@ FROM s ORDER BY margin DESC, total DESC, match_id LIMIT 10"""
 
 def team_recent_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each team's last five current results as W/D/L with their points."""
-    return results.team_recent_form(results.latest_results(_feed(spark, tables_dir)))
+    return results.team_recent_form(_current(spark, tables_dir))
 
 
 TEAM_RECENT_FORM_SQL = f"""WITH {CURRENT_CTE}, {CUR_SIDES_CTE}, r AS (
@@ -118,7 +122,7 @@ CURRENT_STANDINGS_SQL = f"WITH {CURRENT_CTE}, {_standings_sql('cur')}"
 def group_qualifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two teams at the top of each group table of current results, who go on to the semi-finals."""
     tb = Tables(spark, tables_dir)
-    return results.group_qualifiers(results.latest_results(tb.match_results), tb.teams, per_group=2)
+    return results.group_qualifiers(_current(spark, tables_dir), tb.teams, per_group=2)
 
 
 GROUP_QUALIFIERS_SQL = f"""SELECT group_id, place, team_id, points, goal_diff, goals_for
@@ -211,13 +215,15 @@ def approx_ingest_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 
 def stratified_match_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """About one percent of the result rows of every stage, for spot checks."""
-    return estimates.stratified_sample(_feed(spark, tables_dir), "stage_id", fraction, seed)
+    feed = _feed(spark, tables_dir)
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return estimates.stratified_sample(feed, "stage_id", fraction, seed, place)
 
 
 def match_coaches_at_kickoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current match with both teams' coaches on the day of kick-off."""
     tb = Tables(spark, tables_dir)
-    return scd.match_attribute_at_kickoff(results.latest_results(tb.match_results), tb.scd_history, "coach")
+    return scd.match_attribute_at_kickoff(_current(spark, tables_dir), tb.scd_history, "coach")
 
 
 MATCH_COACHES_AT_KICKOFF_SQL = f"""WITH {CURRENT_CTE}, c AS (SELECT k1, attr, start_date, end_date FROM scd_history WHERE k2 = 'coach')
@@ -226,34 +232,30 @@ FROM cur
 LEFT JOIN c a ON a.k1 = CAST(cur.team1 AS VARCHAR) AND CAST(cur.played_at AS DATE) BETWEEN a.start_date AND a.end_date
 LEFT JOIN c b ON b.k1 = CAST(cur.team2 AS VARCHAR) AND CAST(cur.played_at AS DATE) BETWEEN b.start_date AND b.end_date"""
 
-DEFAULT_BATCH_DATE = dt.date(2025, 1, 1)
-
-
 def team_strength_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attack and defence strengths per team from current results (penalised Poisson goals model)."""
-    return fit_team_strengths(results.latest_results(_feed(spark, tables_dir)), tol=1e-8)
+    return fit_team_strengths(_current(spark, tables_dir), tol=1e-8)
 
 
 def tournament_bracket_reconstruction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each final of the current results with the semi-finals and third-place match that led to it."""
-    return knockout_brackets(results.latest_results(_feed(spark, tables_dir)))
-
-
-TOURNAMENT_BRACKET_RECONSTRUCTION_SQL = f"""WITH {CURRENT_CTE},
-sw AS (SELECT team1 AS team_id, match_id, team2 AS loser, played_at FROM cur WHERE stage_id = 2 AND team1_goals > team2_goals
-       UNION ALL SELECT team2, match_id, team1, played_at FROM cur WHERE stage_id = 2 AND team2_goals > team1_goals),
-f AS (SELECT match_id, played_at, team1, team2 FROM cur WHERE stage_id = 4),
-fa AS (SELECT f.*, s.match_id AS semi_a, s.loser AS loser_a, s.played_at AS at_a
-       FROM f LEFT JOIN sw s ON f.team1 = s.team_id AND s.played_at < f.played_at
-       QUALIFY row_number() OVER (PARTITION BY f.match_id ORDER BY s.played_at DESC NULLS LAST, s.match_id DESC) = 1),
-fb AS (SELECT fa.*, s.match_id AS semi_b, s.loser AS loser_b, s.played_at AS at_b
-       FROM fa LEFT JOIN sw s ON fa.team2 = s.team_id AND s.played_at < fa.played_at
-       QUALIFY row_number() OVER (PARTITION BY fa.match_id ORDER BY s.played_at DESC NULLS LAST, s.match_id DESC) = 1),
-fc AS (SELECT *, least(loser_a, loser_b) AS p1, greatest(loser_a, loser_b) AS p2, greatest(at_a, at_b) AS after FROM fb),
-t AS (SELECT least(team1, team2) AS p1, greatest(team1, team2) AS p2, played_at, match_id FROM cur WHERE stage_id = 3),
-ft AS (SELECT fc.*, t.match_id AS third FROM fc LEFT JOIN t ON fc.p1 = t.p1 AND fc.p2 = t.p2 AND t.played_at > fc.after
-       QUALIFY row_number() OVER (PARTITION BY fc.match_id ORDER BY t.played_at NULLS LAST, t.match_id) = 1)
-SELECT match_id AS final_match_id, played_at AS final_played_at, team1 AS team_a, team2 AS team_b,
-       semi_a AS semi_a_match_id, semi_b AS semi_b_match_id, third AS third_place_match_id,
-       (semi_a IS NOT NULL AND semi_b IS NOT NULL AND third IS NOT NULL) AS complete
-FROM ft"""
+    """Each tournament's semi-finals with winner, loser and the final and third-place match they fed."""
+    tb = Tables(spark, tables_dir)
+    return knockout_brackets(results.latest_results(tb.tournament_matches), tb.teams)
+
+
+TOURNAMENT_BRACKET_RECONSTRUCTION_SQL = """WITH cur AS (SELECT * FROM tournament_matches
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY ingested_at DESC) = 1),
+s AS (SELECT * FROM cur WHERE stage_id = 2),
+l AS (SELECT s.match_id AS semi, k.stage_id, k.match_id, k.team1, k.team2 FROM s JOIN cur k ON k.tournament_id = s.tournament_id
+      AND k.stage_id IN (3, 4) AND (k.team1 IN (s.team1, s.team2) OR k.team2 IN (s.team1, s.team2))
+      QUALIFY row_number() OVER (PARTITION BY s.match_id, k.stage_id ORDER BY k.played_at DESC, k.match_id DESC) = 1),
+w AS (SELECT s.*, f.match_id AS final_id, t.match_id AS third_place_id,
+        CASE WHEN team1_goals > team2_goals THEN 1 WHEN team1_goals < team2_goals THEN 2
+             WHEN team1_goals = team2_goals AND team1_penalties > team2_penalties THEN 1
+             WHEN team1_goals = team2_goals AND team1_penalties < team2_penalties THEN 2
+             WHEN s.team1 IN (f.team1, f.team2) AND s.team2 NOT IN (f.team1, f.team2) THEN 1
+             WHEN s.team2 IN (f.team1, f.team2) AND s.team1 NOT IN (f.team1, f.team2) THEN 2 END AS side
+      FROM s LEFT JOIN l f ON f.semi = s.match_id AND f.stage_id = 4 LEFT JOIN l t ON t.semi = s.match_id AND t.stage_id = 3),
+n AS (SELECT *, CASE side WHEN 1 THEN team1 WHEN 2 THEN team2 END AS winner, CASE side WHEN 1 THEN team2 WHEN 2 THEN team1 END AS loser FROM w)
+SELECT match_id AS semi_final_id, tournament_id, winner, a.team_name AS winner_name, loser, b.team_name AS loser_name, final_id, third_place_id
+FROM n LEFT JOIN teams a ON a.team_id = winner LEFT JOIN teams b ON b.team_id = loser"""

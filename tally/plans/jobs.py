@@ -9,9 +9,10 @@ input go through a ``VersionedStore`` so a stop never leaves a broken history.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import scd, tournament
@@ -126,16 +127,22 @@ def scd2_cumulative_writeback_job(spark: SparkSession, store_root: str, update_l
 
     The new history is written completely as a new store version before it becomes current, so a
     stop leaves the old or the new history whole; a rerun after a stop before the commit starts from
-    the same old history and gives the uninterrupted result. Returns the merged rows.
+    the same old history and gives the uninterrupted result. The typed rows are stored beside the text, so
+    later runs keep every value. A row without dates counts as an update again. Returns the merged rows.
     """
     store = VersionedStore(spark, store_root, fmt="text")
     current = store.current()
     if current is None:
         raise FileNotFoundError(f"no committed history in {store_root}")
-    history_lines = read_lines(spark, current.path, name_glob="part-*")
-    history, updates, _ = _typed_scd(history_lines, update_lines, f"{work_dir}/ingest")
-    merged = scd.scd2_cumulative(history, updates, as_of)
-    store.commit(scd_src.format_scd(merged), {"as_of": str(as_of)})
+    history, updates, _ = _typed_scd(read_lines(spark, current.path, name_glob="part-*"), update_lines, f"{work_dir}/ingest")
+    if "typed" in current.meta:  # what an earlier run wrote is read as it was, not parsed from its text
+        rows = spark.read.parquet(current.meta["typed"])
+        undated = F.col("start_date").isNull()
+        history, updates = rows.where(~undated), updates.select("k1", "k2", "attr").unionByName(rows.where(undated).select("k1", "k2", "attr"))
+    typed = f"{store_root.rstrip('/')}/typed-{uuid.uuid4().hex}"
+    scd.scd2_cumulative(history, updates, as_of).write.parquet(typed)
+    merged = spark.read.parquet(typed)
+    store.commit(scd_src.format_scd(merged), {"as_of": str(as_of), "typed": typed})
     return merged
 
 
@@ -149,21 +156,26 @@ def scd2_daily_replay(spark: SparkSession, store_root: str, history: DataFrame,
 
     The store records the last applied ``batch_date`` with each committed version, so a run after a
     stop resumes with the next unapplied day and no day is applied twice. ``through`` stops after
-    that day. Each day reads the previous day's stored history, which also keeps the plan short.
+    that day. Updates that arrive later for an applied day fail the run. Each day reads the previous day's stored history, which also keeps the plan short.
     """
     store = VersionedStore(spark, store_root)
     if store.current() is None:
         store.commit(history.select(*scd.VERSION), {"applied": None})
-    last = store.current().meta.get("applied")
-    pending = updates.select("batch_date").distinct()
+    last, rows = store.current().meta.get("applied"), store.current().meta.get("rows", 0)
+    per_day = updates.groupBy("batch_date").agg(F.count_distinct("seq").alias("n"))
+    pending = per_day
     if last is not None:
+        there = per_day.where(F.col("batch_date") <= F.lit(_as_date(last))).agg(F.sum("n")).first()[0]
+        if (there or 0) > rows:
+            raise ValueError(f"{there - rows} updates arrived for days up to {last}, which are already applied")
         pending = pending.where(F.col("batch_date") > F.lit(_as_date(last)))
     if through is not None:
         pending = pending.where(F.col("batch_date") <= F.lit(_as_date(through)))
-    days = sorted(r.batch_date for r in pending.collect())
-    for day in days:
+    days = sorted((r.batch_date, r.n) for r in pending.collect())
+    for day, n in days:
         merged = scd.scd2_merge(store.read(), updates.where(F.col("batch_date") == F.lit(day)), day)
-        store.commit(merged, {"applied": day.isoformat()})
+        rows += n
+        store.commit(merged, {"applied": day.isoformat(), "rows": rows})
         if not keep_versions:
             store.drop_superseded()
     return store.read()
@@ -172,10 +184,10 @@ def scd2_daily_replay(spark: SparkSession, store_root: str, history: DataFrame,
 def incremental_points_merge(spark: SparkSession, store_root: str, feed: DataFrame, through=None) -> DataFrame:
     """Merge the points of every day that arrived since the last run into the stored all-stage table.
 
-    Days are calendar dates of ``ingested_at``. The run adds the 3/1/0 side points of all unmerged
-    days up to ``through`` (inclusive) to the stored totals, inserts new teams, and commits the table
-    together with the last merged day, so a later run merges only later days and no day twice.
-    Sums are associative, so one commit may cover several days and any split gives the same table.
+    Days are calendar dates of ``ingested_at``. The last merged day may not have been over, so its points are
+    stored apart from those of the finished days, and the next run counts that day anew with all its rows.
+    ``through`` stops after that day. Table and last day are committed together: a run after a stop goes on
+    from the last commit and counts no row twice. Returns ``(team_id, points)``.
     """
     store = VersionedStore(spark, store_root)
     current = store.current()
@@ -183,20 +195,23 @@ def incremental_points_merge(spark: SparkSession, store_root: str, feed: DataFra
     day = F.to_date("ingested_at")
     pending = feed
     if last is not None:
-        pending = pending.where(day > F.lit(_as_date(last)))
+        pending = pending.where(day >= F.lit(_as_date(last)))
     if through is not None:
         pending = pending.where(day <= F.lit(_as_date(through)))
     newest = pending.agg(F.max(day)).first()[0]
-    if newest is None:
-        return store.read() if current else spark.createDataFrame([], "team_id BIGINT, points BIGINT")
-    batch = tournament.total_points(pending).select("team_id", F.col("points").alias("_new"))
-    if current is None:
-        table = batch.select("team_id", F.col("_new").alias("points"))
-    else:
-        stored = store.read().select("team_id", F.col("points").alias("_old"))
-        o, n = F.col("_old"), F.col("_new")
-        table = stored.join(batch, "team_id", "full").select(
-            "team_id", F.when(o.isNull(), n).when(n.isNull(), o).otherwise(o + n).alias("points")
-        )
-    store.commit(table, {"last_day": newest.isoformat()})
-    return store.read()
+    if newest is not None:
+        finished = tournament.total_points(pending.where(day < F.lit(newest))).select("team_id", F.col("points").alias("finished"))
+        open_day = tournament.total_points(pending.where(day == F.lit(newest))).select("team_id", F.col("points").alias("open_day"))
+        table = finished.join(open_day, "team_id", "full")
+        if current is not None:
+            stored = store.read().select("team_id", F.col("finished").alias("_stored"))
+            table = table.join(stored, "team_id", "full").withColumn("finished", _plus("_stored", "finished")).drop("_stored")
+        store.commit(table, {"last_day": newest.isoformat()})
+    elif current is None:
+        return spark.createDataFrame([], "team_id BIGINT, points BIGINT")
+    return store.read().select("team_id", _plus("finished", "open_day").alias("points"))
+
+
+def _plus(a: str, b: str) -> Column:
+    """Sum that skips nulls and is null only where both are."""
+    return F.coalesce(F.col(a) + F.col(b), a, b)

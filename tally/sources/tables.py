@@ -13,6 +13,7 @@ TABLES = (
     "scd_history",
     "scd_updates",
     "scd_lines",
+    "tournament_matches",
 )
 
 

@@ -219,3 +219,35 @@ def test_points_merge_resumes_after_a_stop_inside_a_run(spark, scratch, monkeypa
     assert VersionedStore(spark, root).current().meta["last_day"] <= "2024-06-30"
     got = jobs.incremental_points_merge(spark, root, feed)
     assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_points_of_a_day_that_was_not_over_are_completed_by_the_next_run(spark, scratch):
+    schema = "match_id bigint, team1 bigint, team2 bigint, team1_goals bigint, team2_goals bigint, stage_id bigint, ingested_at timestamp_ntz"
+    rows = [(10 * d + h, 1, 2, 1, 0, 1, dt.datetime(2024, 5, d, h)) for d, h in ((1, 9), (2, 9), (2, 18), (3, 9))]
+    for k in (1, 2, 3, 3, 4):
+        got = jobs.incremental_points_merge(spark, f"{scratch}/points", spark.createDataFrame(rows[:k], schema))
+        assert sorted(tuple(r) for r in got.collect()) == [(1, 3 * k), (2, 0)]
+
+
+def test_daily_replay_refuses_updates_for_applied_days(spark, scratch):
+    day, schema = dt.date(2025, 1, 1), "k1 string, k2 string, attr string, seq bigint, batch_date date"
+    history = spark.createDataFrame([], "k1 string, k2 string, attr string, start_date date, end_date date")
+    rows = [("a", "x", "v", 1, day), ("b", "x", "w", 2, day)]
+    jobs.scd2_daily_replay(spark, f"{scratch}/replay", history, spark.createDataFrame(rows[:1], schema))
+    with pytest.raises(ValueError, match="1 updates arrived for days up to 2025-01-01"):
+        jobs.scd2_daily_replay(spark, f"{scratch}/replay", history, spark.createDataFrame(rows, schema))
+
+
+def test_cumulative_history_keeps_every_row_over_three_runs(spark, scratch):
+    schema = "source_file STRING, line_no BIGINT, value STRING"
+
+    def lines(*values):
+        return spark.createDataFrame([("dim/part.csv", i + 1, v) for i, v in enumerate(values)], schema)
+
+    root = f"{scratch}/history"
+    jobs.seed_history(spark, root, lines("A,x,a,2024-01-01,9999-12-31"))
+    runs = [("C,x,new", dt.date(2024, 3, 1)), ("A,x,b", dt.date(2024, 4, 1)), ("C,x,newer", dt.date(2024, 4, 1))]
+    for i, (update, as_of) in enumerate(runs):
+        got = jobs.scd2_cumulative_writeback_job(spark, root, lines(update), as_of, f"{scratch}/work-{i}")
+        assert got.count() == 2 + i
+    assert sorted((r.k1, r.attr) for r in got.collect()) == [("A", "a"), ("A", "b"), ("C", "new"), ("C", "newer")]

@@ -55,7 +55,7 @@ def test_fit_matches_full_newton(spark):
         assert np.allclose(got[t], want[t], atol=1e-7), (t, got[t], want[t])
 
 
-def test_fit_warns_when_it_stops_before_converging(spark):
+def test_fit_fails_when_it_does_not_converge(spark):
     import pytest
 
     t0 = dt.datetime(2024, 1, 1)
@@ -64,5 +64,5 @@ def test_fit_warns_when_it_stops_before_converging(spark):
         "match_id BIGINT, team1 BIGINT, team2 BIGINT, team1_goals BIGINT, team2_goals BIGINT, stage_id BIGINT, "
         "played_at TIMESTAMP_NTZ, ingested_at TIMESTAMP_NTZ, venue STRING",
     )
-    with pytest.warns(UserWarning, match="stopped after 2 sweeps"):
+    with pytest.raises(RuntimeError, match="did not converge in 2 sweeps"):
         fit_team_strengths(df, max_sweeps=2, tol=1e-12).collect()

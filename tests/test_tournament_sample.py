@@ -1,5 +1,6 @@
 """The sample tournament gives the worked totals, tables and rankings."""
 
+import datetime as dt
 import pytest
 
 from tally.operators import tournament as t
@@ -114,39 +115,19 @@ def test_participants_of_any_stage(sample):
     assert third == {"France": 6, "Brazil": 7}
 
 
-def test_bracket_of_the_sample_final(spark, sample):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
+def test_brackets_name_winners_and_the_matches_they_feed(spark):
     from tally.operators.brackets import knockout_brackets
 
-    matches, *_ = sample
-    timed = matches.withColumn("played_at", F.lit(dt.datetime(2024, 6, 1)) + F.make_interval(days=F.col("match_id").cast("int")))
-    timed = timed.withColumn("played_at", F.col("played_at").cast("timestamp_ntz"))
-    row = knockout_brackets(timed).first()
-    # England (team 2) won semi-final 14, Brazil (team 1) semi-final 13; their losers Uruguay and
-    # France never meet in a third-place match (match 15 is France against Brazil), so that link is open.
-    assert (row.final_match_id, row.team_a, row.team_b, row.semi_a_match_id, row.semi_b_match_id) == (16, 2, 1, 14, 13)
-    assert row.third_place_match_id is None and row.complete is False
-    fixed = timed.withColumn("team2", F.when(F.col("match_id") == 15, F.lit(3)).otherwise(F.col("team2")))
-    fixed_row = knockout_brackets(fixed).first()
-    assert fixed_row.third_place_match_id == 15 and fixed_row.complete is True
-
-
-def test_bracket_links_only_earlier_wins_and_later_third_place(spark):
-    import datetime as dt
-
-    from tally.operators.brackets import knockout_brackets
-
-    t = lambda h: dt.datetime(2024, 1, 1, h)
-    rows = [
-        (1, 10, 20, 2, 1, 2, t(1)), (2, 30, 40, 0, 1, 2, t(2)),      # semi-finals: 10 and 40 win
-        (3, 10, 40, 1, 1, 4, t(5)),                                  # the final
-        (4, 20, 30, 1, 0, 3, t(4)),                                  # a third-place match before the final
-        (5, 10, 99, 3, 0, 2, t(6)),                                  # a semi-final win after the final does not count
+    day = dt.datetime(2024, 5, 1)
+    rows = [  # match, tournament, stage, teams, goals, penalties, day of play
+        (1, 9, 2, 10, 20, 2, 1, None, None, 1), (2, 9, 2, 30, 40, 1, 1, 3, 4, 1), (3, 9, 3, 20, 30, 1, 0, None, None, 2),
+        (4, 9, 4, 10, 40, None, None, None, None, 3), (5, 9, 4, 40, 10, 1, 0, None, None, 4),  # the final was replayed
+        (6, 8, 2, 10, 20, 0, 0, None, None, 1), (7, 8, 4, 20, 50, 1, 0, None, None, 2), (8, 7, 2, 10, 60, 0, 0, None, None, 1),
+    ]
+    matches = spark.createDataFrame([(*r[:-1], day + dt.timedelta(days=r[-1])) for r in rows], """match_id bigint, tournament_id bigint,
+        stage_id bigint, team1 bigint, team2 bigint, team1_goals bigint, team2_goals bigint, team1_penalties bigint, team2_penalties bigint, played_at timestamp_ntz""")
+    teams = spark.createDataFrame([(10, "Ten"), (20, "Twenty"), (30, "Thirty")], "team_id bigint, team_name string")
+    assert sorted(tuple(r) for r in knockout_brackets(matches, teams).collect()) == [
+        (1, 9, 10, "Ten", 20, "Twenty", 5, 3), (2, 9, 40, None, 30, "Thirty", 5, 3),
+        (6, 8, 20, "Twenty", 10, "Ten", 7, None), (8, 7, None, None, None, None, None, None),
     ]
-    df = spark.createDataFrame(rows, "match_id BIGINT, team1 BIGINT, team2 BIGINT, team1_goals BIGINT, team2_goals BIGINT, "
-                                     "stage_id BIGINT, played_at TIMESTAMP_NTZ")
-    row = knockout_brackets(df).first()
-    assert (row.semi_a_match_id, row.semi_b_match_id, row.third_place_match_id, row.complete) == (1, 2, 4, True)
