@@ -95,19 +95,21 @@ class ByteBpe(dict):
         self.split = regex.compile(pattern).findall
 
     def __missing__(self, chunk: str) -> bytes:
-        found = self[chunk] = self._chunk(" " + chunk)
+        if chunk.isascii() and chunk.isalpha():
+            found = self._piece((" " + chunk).encode())
+        elif chunk[-1:] in (".", ",") and chunk[:-1].isalpha():
+            found = self[chunk[:-1]] + self._piece(chunk[-1:].encode())
+        else:
+            found = self._chunk(" " + chunk)
+        self[chunk] = found
         return found
 
+    def _piece(self, piece: bytes) -> bytes:
+        place = self.hash.find(piece)
+        return array("I", [self.ids[place]] if place >= 0 else self.merge(piece)).tobytes()
+
     def _chunk(self, text: str) -> bytes:
-        ids: list[int] = []
-        for part in self.split(text):
-            piece = part.encode("utf-8", "replace")
-            place = self.hash.find(piece)
-            if place >= 0:
-                ids.append(self.ids[place])
-            else:
-                ids += self.merge(piece)
-        return array("I", ids).tobytes()
+        return b"".join(self._piece(part.encode("utf-8", "replace")) for part in self.split(text))
 
     def merge(self, piece: bytes) -> list[int]:
         """Join the neighbouring pair of lowest rank, leftmost first, until none is in the vocabulary."""
@@ -135,7 +137,8 @@ class ByteBpe(dict):
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian uint32."""
         if len(self) > CACHED_CHUNKS:
-            self.clear()
+            for _ in range(len(self) // 2):  # the latest first: frequent chunks came early
+                self.popitem()
         if not text:
             return b""
         # A space after a non-space always starts a pre-token, so the text can be cut there.
@@ -184,6 +187,8 @@ def decode_ids(ids: Column, rank_file: str) -> Column:
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(ranks, PATTERN)
         for batch in arrays:
-            yield pa.array([None if x.values is None else codec.decode(x.values.to_pylist()) for x in batch], pa.binary())
+            flat, ends = batch.values.to_numpy(), batch.offsets.to_pylist()
+            known = batch.is_valid().to_pylist()
+            yield pa.array([codec.decode(flat[a:b].tolist()) if ok else None for a, b, ok in zip(ends, ends[1:], known)], pa.binary())
 
     return run(ids)
