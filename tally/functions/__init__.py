@@ -1,27 +0,0 @@
-"""Column expressions used across the operators; all are built-in Spark expressions."""
-
-from tally.functions.columns import (
-    OPEN_END,
-    blank_line,
-    collapse_ws,
-    is_iso_date,
-    name_key,
-    side_points,
-    strip_trailing_commas,
-    strip_ws,
-    strip_zeros,
-    utf16_length,
-)
-
-__all__ = [
-    "OPEN_END",
-    "blank_line",
-    "collapse_ws",
-    "is_iso_date",
-    "name_key",
-    "side_points",
-    "strip_trailing_commas",
-    "strip_ws",
-    "strip_zeros",
-    "utf16_length",
-]
