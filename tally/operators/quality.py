@@ -21,22 +21,22 @@ def match_quality_report(feed: DataFrame, teams: DataFrame, stages: DataFrame) -
     ingested_at)``, the pair that identifies a delivery.
     """
     known_stage = F.broadcast(stages.select("stage_id", F.lit(True).alias("_stage_known")))
-    late = F.col("ingested_at") > F.col("played_at") + F.expr("INTERVAL 24 HOURS")
-    row_rules = feed.join(known_stage, "stage_id", "left").agg(
-        F.count_if(F.col("team1_goals").isNull() | F.col("team2_goals").isNull()).alias("null_goals"),
-        F.count_if(F.col("stage_id").isNull()).alias("null_stage"),
-        F.count_if(F.col("stage_id").isNotNull() & F.col("_stage_known").isNull()).alias("unknown_stage"),
-        F.count_if(F.col("team1") == F.col("team2")).alias("same_team"),
-        F.count_if(late).alias("late_rows"),
+    flags = {
+        "null_goals": F.col("team1_goals").isNull() | F.col("team2_goals").isNull(),
+        "null_stage": F.col("stage_id").isNull(),
+        "unknown_stage": F.col("stage_id").isNotNull() & F.col("_stage_known").isNull(),
+        "same_team": F.col("team1") == F.col("team2"),
+        "late_rows": F.col("ingested_at") > F.col("played_at") + F.expr("INTERVAL 24 HOURS"),
+    }
+    # Only the ids and the flags travel through the lookups of the (possibly large) teams table.
+    known = teams.select("team_id").distinct().withColumn("_known", F.lit(True))
+    flagged = (
+        feed.join(known_stage, "stage_id", "left").select("team1", "team2", *[c.alias(n) for n, c in flags.items()])
+        .join(known.withColumnsRenamed({"team_id": "team1", "_known": "_k1"}), "team1", "left")
+        .join(known.withColumnsRenamed({"team_id": "team2", "_known": "_k2"}), "team2", "left")
+        .withColumn("unknown_team", F.col("_k1").isNull() | F.col("_k2").isNull())
     )
-    # Only the two team columns travel through the lookups of the (possibly large) teams table.
-    known = teams.select("team_id", F.lit(True).alias("_known"))
-    pairs = (
-        feed.select("team1", "team2")
-        .join(known.withColumnRenamed("team_id", "team1").withColumnRenamed("_known", "_k1"), "team1", "left")
-        .join(known.withColumnRenamed("team_id", "team2").withColumnRenamed("_known", "_k2"), "team2", "left")
-    )
-    team_rule = pairs.agg(F.count_if(F.col("_k1").isNull() | F.col("_k2").isNull()).alias("unknown_team"))
+    row_rules = flagged.agg(*[F.count_if(n).alias(n) for n in [*flags, "unknown_team"]])
     deliveries = feed.groupBy("match_id", "ingested_at").agg(F.count(F.lit(1)).alias("_copies"))
     per_match = deliveries.groupBy("match_id").agg(F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows"))
     repeat_rules = per_match.agg(
@@ -44,8 +44,7 @@ def match_quality_report(feed: DataFrame, teams: DataFrame, stages: DataFrame) -
         F.count_if(F.col("_versions") > 1).alias("corrected_matches"),
     )
     return (
-        _rules(row_rules, ["null_goals", "null_stage", "unknown_stage", "same_team", "late_rows"])
-        .unionByName(_rules(team_rule, ["unknown_team"]))
+        _rules(row_rules, [*flags, "unknown_team"])
         .unionByName(_rules(repeat_rules, ["repeated_rows", "corrected_matches"]))
         .select("rule", F.col("row_count").cast("bigint"))
     )

@@ -274,8 +274,8 @@ def scoreline_frequencies(matches: DataFrame) -> DataFrame:
         F.least("team1_goals", "team2_goals").alias("low_goals"),
     )
     counts = lines.groupBy("high_goals", "low_goals").agg(F.count(F.lit(1)).alias("row_count"))
-    total = scored.select(F.count(F.lit(1))).scalar()
-    return counts.withColumn("share", F.col("row_count") / total)
+    # The total is summed over one row per distinct score, not over the matches.
+    return counts.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy()))
 
 
 def stage_summary(matches: DataFrame) -> DataFrame:

@@ -56,3 +56,18 @@ def test_delays_do_not_depend_on_the_session_time_zone(spark):
         assert late_results(feed).first().delay_hours == 30.0
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_scd_row_counts_shuffle_once_for_the_counts_and_once_for_the_rows(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert plan(sq.scd_key_row_counts(spark, tables_dir("sf0.01"))).count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_scorelines_and_quality_rules_scan_the_feed_no_more_than_needed(spark):
+    d = tables_dir("sf0.01")
+    assert plan(tq.scoreline_frequencies(spark, d)).count("FileScan") == 1
+    assert plan(fq.match_quality_report(spark, d)).count("match_results.parquet") == 2
