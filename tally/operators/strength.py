@@ -52,8 +52,11 @@ def fit_team_strengths(current: DataFrame, max_sweeps: int = 300, tol: float = 1
     """
     spark = current.sparkSession
     work = work_dir or job_dir(spark, "strength")
-    side_rows = sides(scored(current)).select("team_id", "opponent_id", F.col("goals_for").cast("double").alias("x"))
-    side_rows.write.parquet(f"{work}/sides")
+    # Matches of the same two teams have the same expected goals: one row per pair, with their number.
+    pairs = sides(scored(current)).groupBy("team_id", "opponent_id").agg(
+        F.sum(F.col("goals_for").cast("double")).alias("x"), F.count(F.lit(1)).alias("n")
+    )
+    pairs.write.parquet(f"{work}/sides")
     s = spark.read.parquet(f"{work}/sides")
 
     scored_for = s.groupBy("team_id").agg(F.sum("x").alias("g"))
@@ -64,7 +67,7 @@ def fit_team_strengths(current: DataFrame, max_sweeps: int = 300, tol: float = 1
     totals.write.parquet(f"{work}/totals")
     totals = spark.read.parquet(f"{work}/totals")
 
-    stats = s.agg(F.sum("x").alias("goals"), F.count(F.lit(1)).alias("n")).first()
+    stats = s.agg(F.sum("x").alias("goals"), F.sum("n").alias("n")).first()
     if not stats["n"]:
         return spark.createDataFrame([], "team_id BIGINT, attack DOUBLE, defence DOUBLE, base DOUBLE")
     if not stats["goals"]:
@@ -76,7 +79,7 @@ def fit_team_strengths(current: DataFrame, max_sweeps: int = 300, tol: float = 1
     for sweep in range(max_sweeps):
         # Attack given defence and base.
         opp = params.select(F.col("team_id").alias("opponent_id"), F.col("dfn").alias("_d"))
-        s_sum = s.join(opp, "opponent_id").groupBy("team_id").agg(F.sum(F.exp(F.lit(base) - F.col("_d"))).alias("_s"))
+        s_sum = s.join(opp, "opponent_id").groupBy("team_id").agg(F.sum(F.col("n") * F.exp(F.lit(base) - F.col("_d"))).alias("_s"))
         step = params.join(totals, "team_id").join(s_sum, "team_id", "left").withColumn("_s", F.coalesce("_s", F.lit(0.0)))
         step, att = _apply_steps(step, _solve(F.col("g"), F.col("_s"), F.col("att"), newton_steps))
         att = F.col("att") + F.lit(omega) * (att - F.col("att"))
@@ -84,7 +87,7 @@ def fit_team_strengths(current: DataFrame, max_sweeps: int = 300, tol: float = 1
         # Defence given attack and base: y = -defence solves c - C e^y - y = 0.
         own = stage.select("team_id", F.col("att").alias("_a"))
         c_sum = s.join(own, "team_id").groupBy(F.col("opponent_id").alias("team_id")).agg(
-            F.sum(F.exp(F.lit(base) + F.col("_a"))).alias("_c")
+            F.sum(F.col("n") * F.exp(F.lit(base) + F.col("_a"))).alias("_c")
         )
         step = stage.join(c_sum, "team_id", "left").withColumn("_c", F.coalesce("_c", F.lit(0.0)))
         step, y = _apply_steps(step, _solve(F.col("c"), F.col("_c"), -F.col("dfn"), newton_steps))
@@ -93,21 +96,17 @@ def fit_team_strengths(current: DataFrame, max_sweeps: int = 300, tol: float = 1
         # The means and the change bounds are observed while the parameters are written: no extra job.
         seen = Observation()
         step.select("team_id", "att", dfn.alias("dfn"), (F.col("att") - F.col("_att_old")).alias("_da"),
-                    (dfn - F.col("dfn")).alias("_dd")).observe(
+                    (dfn - F.col("dfn")).alias("_dd"), (F.col("_c") * F.exp(-dfn)).alias("_goals")).observe(
             seen, F.avg("att").alias("ma"), F.avg("dfn").alias("md"), F.max("_da").alias("da_hi"),
-            F.min("_da").alias("da_lo"), F.max("_dd").alias("dd_hi"), F.min("_dd").alias("dd_lo"),
+            F.min("_da").alias("da_lo"), F.max("_dd").alias("dd_hi"), F.min("_dd").alias("dd_lo"), F.sum("_goals").alias("goals"),
         ).write.parquet(path)
         stored = spark.read.parquet(path)
         m = seen.get
         # A common shift of every attack (or defence) against base leaves the likelihood unchanged; the
         # penalty is least when both means are zero, which the optimum satisfies, so move there exactly.
         params = stored.select("team_id", (F.col("att") - m["ma"]).alias("att"), (F.col("dfn") - m["md"]).alias("dfn"))
-        # Base given attack and defence, from the uncentred values: the shift only scales the sum.
-        both = s.join(stored.select("team_id", F.col("att").alias("_a")), "team_id").join(
-            stored.select(F.col("team_id").alias("opponent_id"), F.col("dfn").alias("_d")), "opponent_id"
-        )
-        rate = both.agg(F.sum(F.exp(F.col("_a") - F.col("_d")))).first()[0] * math.exp(m["md"] - m["ma"])
-        new_base = math.log(stats["goals"] / rate)
+        # Base given attack and defence: scale the goals expected with the old base and uncentred values to those scored.
+        new_base = base + math.log(stats["goals"] / m["goals"]) + m["ma"] - m["md"]
         change = max(
             m["da_hi"] - m["ma"], m["ma"] - m["da_lo"], m["dd_hi"] - m["md"], m["md"] - m["dd_lo"], abs(new_base - base)
         )
