@@ -39,11 +39,11 @@ class DailyScdApplier:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("k1", "k2", "attr", "seq", "batch_date")
         applied = self.applied()
-        if applied is not None and batch_id not in self.staged.committed():
+        if applied is not None and not self.staged.has(batch_id):
             late = rows.where(F.col("batch_date") <= F.lit(applied)).select("batch_date").distinct().collect()
             if late:
                 raise RuntimeError(f"updates arrived for days already applied: {sorted(r[0] for r in late)}")
-        self.staged.append(rows, batch_id)
+        self.staged.append(rows, batch_id, partition_by=["batch_date"])  # days already applied are then not read again
         self.apply_complete(final=False)
 
     def apply_complete(self, final: bool) -> None:

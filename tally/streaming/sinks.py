@@ -20,31 +20,44 @@ class BatchLog:
 
     Batch ``n`` is written to its own folder and marked committed afterwards; a replay of a batch
     that already committed writes nothing, and a half-written folder from a failed attempt is never
-    read (the retry writes a fresh folder).
+    read (the retry writes a fresh folder). Batches whose rows are kept elsewhere can be dropped.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._made: dict[int, str] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def committed(self) -> dict[int, str]:
+    def committed(self, after: int = -1) -> dict[int, str]:
+        """Folders of the committed batches with an id greater than ``after``, by id."""
         root = self._Path(self.root)
         if not self._fs.exists(root):
             return {}
         found = {}
         for status in self._fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("b-") and self._fs.exists(self._Path(status.getPath(), "_COMMITTED")):
+            if not name.startswith("b-") or int(name.split("-")[1]) <= after:
+                continue
+            if self._fs.exists(self._Path(status.getPath(), "_COMMITTED")):
                 found[int(name.split("-")[1])] = status.getPath().toString()
         return dict(sorted(found.items()))
 
+    def has(self, batch_id: int) -> bool:
+        """Whether this batch committed; looks at no other batch."""
+        return bool(self._fs.globStatus(self._Path(f"{self.root}/b-{batch_id:010d}-*/_COMMITTED")))
+
+    def drop_through(self, batch_id: int) -> None:
+        """Delete the batches up to ``batch_id`` that this object wrote. The caller must know them as done, should one be replayed."""
+        for i in [i for i in self._made if i <= batch_id]:
+            self._fs.delete(self._Path(self._made.pop(i)), True)
+
     def append(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> bool:
         """Write ``df`` as batch ``batch_id`` unless that batch already committed; True when written."""
-        if batch_id in self.committed():
+        if self.has(batch_id):
             return False
         import uuid
 
@@ -55,11 +68,12 @@ class BatchLog:
         writer.save(path)
         out = self._fs.create(self._Path(path, "_COMMITTED"), False)
         out.close()
+        self._made[batch_id] = path
         return True
 
     def read(self, schema: str | None = None, after: int = -1) -> DataFrame | None:
         """The committed batches with an id greater than ``after``."""
-        paths = [p for i, p in self.committed().items() if i > after]
+        paths = list(self.committed(after).values())
         if not paths:
             return None
         reader = self.spark.read.format(self.fmt)
@@ -74,7 +88,8 @@ class MergeOnReadSink:
     ``reduce`` must be associative and idempotent (for example "latest row per key"), so the table
     is ``reduce(base + every batch after it)`` in any grouping. Each micro-batch writes only its own
     rows, already reduced; every ``compact_every`` batches the merged table is committed as a new
-    base version recording the last batch it covers. Batch ids make every step exactly once.
+    base version recording the last batch it covers, and the covered batches are dropped. Batch ids
+    make every step exactly once.
     """
 
     def __init__(self, spark: SparkSession, root: str, reduce: Callable[[DataFrame], DataFrame],
@@ -113,12 +128,11 @@ class MergeOnReadSink:
         return self.reduce(merged)
 
     def compact(self) -> None:
-        committed = self.log.committed()
-        if not committed:
-            return
-        through = max(committed)
-        if through <= self._through():
+        newer = self.log.committed(after=self._through())
+        if not newer:
             return
+        through = max(newer)
         table = self._merged()
         self.base.commit(table, {"through": through})
         self.base.drop_superseded()
+        self.log.drop_through(through)

@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tally.operators import results, tournament
 from tally.plans import jobs
@@ -12,6 +13,7 @@ from tally.sources.tables import Tables, table_path
 from tally.streaming.match_ingest import start_match_ingest
 from tally.streaming.results import start_latest_results, start_points_table
 from tally.streaming.scd_apply import start_scd2_apply
+from tally.streaming.sinks import MergeOnReadSink
 from tests.conftest import tables_dir
 
 
@@ -72,7 +74,7 @@ def test_scd_stream_equals_daily_replay(spark, scratch):
 def test_file_ingest_stream_loads_each_file_once(spark, scratch):
     watched = f"{scratch}/incoming"
     os.makedirs(f"{watched}/2024", exist_ok=True)
-    files = {"2024/batch-1.csv": "1,1,2,3,2,1\nx,1,2,3,2,1\n", "batch-2.csv": "\ufeff2,3,4,0,0,1\r\n\r\n3,3,4,1,0,2\r\n"}
+    files = {"2024/batch-1.csv": "1,1,2,3,2,1\nx,1,2,3,2,1\n", "batch-2.csv": "\ufeff2,3,4,0,0,1\r\n\r\n3,3,4,1,0,2\r\n4,3\r\n"}
     for name, text in files.items():
         with open(f"{watched}/{name}", "w", encoding="utf-8", newline="") as f:
             f.write(text)
@@ -82,7 +84,16 @@ def test_file_ingest_stream_loads_each_file_once(spark, scratch):
     query.awaitTermination()
     want = valid_matches(classify_match_lines(read_lines(spark, watched, name_glob="batch-*", recursive=True, relative_to=watched)))
     assert rows(sink.matches()) == rows(want)
-    assert [tuple(r) for r in sink.quarantine().select("source_file", "line_no").collect()] == [("2024/batch-1.csv", 2)]
+    assert rows(sink.quarantine().select("source_file", "line_no", "value")) == [("2024/batch-1.csv", 2, "x,1,2,3,2,1"), ("batch-2.csv", 4, "4,3\r")]
+
+
+def test_compaction_drops_covered_batches_and_a_replay_is_skipped(spark, scratch):
+    sink = MergeOnReadSink(spark, scratch, lambda df: df.groupBy("k").agg(F.max("v").alias("v")), "k BIGINT, v BIGINT", compact_every=3)
+    for i in range(4):
+        sink(spark.createDataFrame([(1, i), (i, 0)], "k BIGINT, v BIGINT"), i)
+    assert list(sink.log.committed()) == [3]
+    sink(spark.createDataFrame([(1, 99)], "k BIGINT, v BIGINT"), 1)  # batch 1 again
+    assert rows(sink.read()) == [(0, 0), (1, 3), (2, 0), (3, 0)]
 
 
 def test_scd_stream_refuses_rows_for_an_applied_day(spark, scratch):
