@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tally.llm.vocabularies import read_bytes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 450_000
 
 
 class PerfectHash:
@@ -76,22 +76,23 @@ class PerfectHash:
         return place if self.keys[place] == key else -1
 
 
+def _ranks(rank_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(t): int(r) for t, r in (line.split() for line in rank_file.splitlines() if line)}
+
+
 class ByteBpe(dict):
-    """Encoder and decoder; as a dict it keeps the ids (uint32) of chunks seen before, keyed without their leading space."""
+    """Encoder; as a dict it keeps the ids (uint32) of chunks seen before, keyed without their leading space."""
 
     _CUT = re.compile(r"(?<=\S)(?= )")
     _SPACES = re.compile(r"\s ")
 
     def __init__(self, rank_file: bytes, pattern: str = PATTERN):
-        self.ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in rank_file.splitlines() if line)}
+        self.ranks = _ranks(rank_file)
         tokens = list(self.ranks)
         self.hash = PerfectHash(tokens)
         self.ids = array("I", bytes(4 * len(tokens)))
         for i, t in enumerate(tokens):
             self.ids[self.hash.place_of[i]] = self.ranks[t]
-        self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
-        for t, r in self.ranks.items():
-            self.tokens[r] = t
         self.split = regex.compile(pattern).findall
 
     def __missing__(self, chunk: str) -> bytes:
@@ -149,15 +150,17 @@ class ByteBpe(dict):
             first, *rest = text.split(" ")
         return self._chunk(first) + b"".join(map(self.__getitem__, rest))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 @functools.lru_cache(maxsize=1)
 def _codec(rank_file: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(rank_file, pattern)
 
 
+@functools.lru_cache(maxsize=1)
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    return {r: t for t, r in _ranks(rank_file).items()}
+
+
 def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", pattern: str = PATTERN) -> DataFrame:
     """``(id, ids)`` for every row: the whole text as an array of token ids, without special tokens.
 
@@ -185,10 +188,10 @@ def decode_ids(ids: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(ranks, PATTERN)
+        token = _tokens(ranks).__getitem__
         for batch in arrays:
             flat, ends = batch.values.to_numpy(), batch.offsets.to_pylist()
             known = batch.is_valid().to_pylist()
-            yield pa.array([codec.decode(flat[a:b].tolist()) if ok else None for a, b, ok in zip(ends, ends[1:], known)], pa.binary())
+            yield pa.array([b"".join(map(token, flat[a:b].tolist())) if ok else None for a, b, ok in zip(ends, ends[1:], known)], pa.binary())
 
     return run(ids)
