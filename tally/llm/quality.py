@@ -43,9 +43,12 @@ BANDS = {
     "latin": Band(1.5, 8.0, 0.10, 5.3),
     "greek": Band(0.8, 6.0, 0.20, 4.5),
     "cyrillic": Band(1.2, 7.0, 0.10, 5.0),
+    "hebrew": Band(0.6, 6.0, 0.30, 3.8),
+    "arabic": Band(0.5, 6.0, 0.40, 3.8),
+    "indic": Band(0.25, 6.0, 0.97, 3.1),
     "cjk": Band(0.3, 3.0, 0.80, 4.5),
     "none": Band(1.0, 8.0, 0.10, 5.0),
-    "other": Band(0.2, 8.0, 0.95, 4.0),
+    "other": Band(0.2, 8.0, 0.97, 3.1),
 }
 
 
@@ -149,8 +152,11 @@ def _verdict(bands: dict[str, Band]) -> tuple:
     base_failed = (F.col("_m.n_words") < 50) | (100 * F.col("_m.n_repeat_words") > 50 * F.col("_m.n_words"))
     inside = F.lit(False)
     for script, b in bands.items():
+        own = F.col("_m.script") == script
+        if script == "other":
+            own |= ~F.col("_m.script").isin(list(bands))
         inside |= (
-            (F.col("_m.script") == script) & F.col("_m.chars_per_token").between(b.least_chars, b.most_chars)
+            own & F.col("_m.chars_per_token").between(b.least_chars, b.most_chars)
             & (F.col("_m.byte_fallback") <= b.most_fallback) & (F.col("_m.token_entropy") >= b.least_entropy)
         )
     return base_failed, ~base_failed & inside
@@ -178,7 +184,8 @@ def quality_report(docs: DataFrame, piece_model: str, id_col: str = "doc_id", te
     """For every row its measures, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or more than half of the words in three-word windows that occur
-    twice or more. ``kept``: the base holds and all token measures lie in the band of the text's main script.
+    twice or more. ``kept``: the base holds and all token measures lie in the band of the text's main script,
+    or in that of "other" if the script has none.
     Null and empty texts have no words and fail. Ids may be null or repeated; other columns are ignored.
     ``piece_model`` is a SentencePiece file with byte fallback.
     """
