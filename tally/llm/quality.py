@@ -23,11 +23,18 @@ from tally.llm.vocabularies import read_bytes
 
 SYMBOLS = b"#*$%&|<>"
 CACHED_WORDS = 500_000
+#: Least share of the entropy that a text would have if all its tokens differed.
+LEAST_SPREAD = 0.57
+#: Least share of Latin letters with Vietnamese marks in Vietnamese; its short syllables take more tokens.
+MARKED = 0.05
 
 
 @dataclass(frozen=True)
 class Band:
-    """What running text keeps to: characters per token, share of byte-fallback tokens, bits of token entropy."""
+    """What running text keeps to: characters per token, share of byte-fallback tokens, bits of token entropy.
+
+    A short text can't reach the entropy of a long one: ``LEAST_SPREAD`` of what its number of tokens allows is enough.
+    """
 
     least_chars: float
     most_chars: float
@@ -37,12 +44,13 @@ class Band:
 
 #: Script: first code points of its letters' ranges, each up to the next entry; other letters count as "other".
 SCRIPTS = {0x41: "latin", 0x370: "greek", 0x400: "cyrillic", 0x530: "other", 0x590: "hebrew", 0x600: "arabic", 0x780: "other",
-           0x900: "indic", 0xE00: "other", 0x1E00: "latin", 0x1F00: "greek", 0x2000: "none", 0x2E80: "cjk", 0xA000: "other",
+           0x900: "indic", 0xE00: "other", 0x1E00: "latin", 0x1EA0: "vietnamese", 0x1F00: "greek", 0x2000: "none", 0x2E80: "cjk", 0xA000: "other",
            0xAC00: "cjk", 0xD7B0: "other", 0xF900: "cjk", 0xFB00: "other", 0x20000: "cjk"}
 BANDS = {
-    "latin": Band(1.5, 8.0, 0.10, 5.3),
-    "greek": Band(0.8, 6.0, 0.20, 4.5),
-    "cyrillic": Band(1.2, 7.0, 0.10, 5.0),
+    "latin": Band(1.25, 8.0, 0.20, 5.3),
+    "vietnamese": Band(0.95, 8.0, 0.25, 5.3),
+    "greek": Band(0.8, 6.0, 0.20, 4.0),
+    "cyrillic": Band(1.1, 7.0, 0.10, 5.0),
     "hebrew": Band(0.6, 6.0, 0.30, 3.8),
     "arabic": Band(0.5, 6.0, 0.40, 3.8),
     "indic": Band(0.25, 6.0, 0.97, 3.1),
@@ -137,10 +145,15 @@ def measure(text: bytes | None, vocabulary: WordPieces) -> tuple:
     share = counts[counts > 0] / max(1, len(tokens))
     chars, _, fallback, *letters = vocabulary.facts[numbers].sum(axis=0, dtype=np.int64).tolist()
     by_script = {k: n for k, n in zip(WordPieces.FACTS[3:], letters) if n and k != "none"}
+    marked = by_script.pop("vietnamese", 0)
+    if marked:
+        by_script["latin"] = by_script.get("latin", 0) + marked
+    script = max(by_script, key=by_script.get, default="none")
+    if script == "latin" and marked >= MARKED * by_script["latin"]:
+        script = "vietnamese"
     return (
         len(words), chars, len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated_window_words(numbers),
-        max(by_script, key=by_script.get, default="none"),
-        chars / max(1, len(tokens)), fallback / max(1, len(tokens)), float(-(share * np.log2(share)).sum()) + 0.0,
+        script, chars / max(1, len(tokens)), fallback / max(1, len(tokens)), float(-(share * np.log2(share)).sum()) + 0.0,
     )
 
 
@@ -150,6 +163,7 @@ MEASURES = {"n_words": "bigint", "word_chars": "bigint", "n_symbols": "bigint",
 
 def _verdict(bands: dict[str, Band]) -> tuple:
     base_failed = (F.col("_m.n_words") < 50) | (100 * F.col("_m.n_repeat_words") > 50 * F.col("_m.n_words"))
+    most_entropy = F.log2(F.try_divide("_m.word_chars", "_m.chars_per_token"))  # of that many tokens
     inside = F.lit(False)
     for script, b in bands.items():
         own = F.col("_m.script") == script
@@ -157,7 +171,7 @@ def _verdict(bands: dict[str, Band]) -> tuple:
             own |= ~F.col("_m.script").isin(list(bands))
         inside |= (
             own & F.col("_m.chars_per_token").between(b.least_chars, b.most_chars)
-            & (F.col("_m.byte_fallback") <= b.most_fallback) & (F.col("_m.token_entropy") >= b.least_entropy)
+            & (F.col("_m.byte_fallback") <= b.most_fallback) & (F.col("_m.token_entropy") >= F.least(F.lit(b.least_entropy), LEAST_SPREAD * most_entropy))
         )
     return base_failed, ~base_failed & inside
 
