@@ -7,7 +7,9 @@ one of the family's templates. Everything runs on Spark's own expressions and ML
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from itertools import chain
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -44,8 +46,9 @@ OTHERS = ["The driver lost the license after the third offence.", "A fishing lic
           "The work was done under the supervision of the board.", "The public domain of the park is open to visitors.", "They reserved all rooms on the third floor.",
           "Version 3 of the plan was released in May.", "The general public was invited to the opening.", "You may not use the lift in case of fire.",
           "He asked for permission to leave.", "The film was licensed to three broadcasters.", "This work is the result of ten years."]
-#: Every notice has one of these words; paragraphs without one are no notices.
-CUES = r"(?i)licen[sc]e|copyright|permission|public domain|redistribut|free software|reserved"
+#: Words too usual to look for first when others of a template do as well.
+USUAL = {"the", "this", "that", "to", "is", "are", "be", "in", "and", "or", "of", "for", "with", "without", "by", "under", "from", "you", "it", "can", "may", "not",
+         "no", "any", "all", "a", "use", "work", "file", "free", "following", "person", "part", "terms", "public", "general", "prior", "v", "2", "3", "version"}
 
 
 def words(text: Column) -> Column:
@@ -53,6 +56,25 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:\.[0-9]+)*"), F.lit(0))
 
 
+def template_words(template: str) -> list[str]:
+    """The distinct words of a template, as ``words`` finds them."""
+    return list(dict.fromkeys(re.findall(r"[^\W_]+(?:\.[0-9]+)*", template.lower())))
+
+
+def needed_words(least_shared: float) -> str:
+    """A pattern that every lower-case text matches which shares ``least_shared`` of some template's words.
+
+    Such a text lacks at most ``n - least`` of the template's ``n`` words, so it has one of any ``n - least + 1`` of them.
+    """
+    needed = set()
+    for own in map(template_words, chain(*TEMPLATES.values())):
+        least = next((k for k in range(len(own) + 1) if k / len(own) >= least_shared), len(own) + 1)
+        if least == 0:
+            return ""
+        needed.update(sorted(own, key=lambda w: (w in USUAL, -len(w)))[: len(own) - least + 1])
+    return r"(?<!\p{L})(?:" + "|".join(re.escape(w) + ("" if "." in w else r"(?![\p{L}\p{N}])") for w in sorted(needed)) + ")"
+
+
 def _with_grams(df: DataFrame) -> DataFrame:
     w = F.col("words")
     pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 1, F.lit(1))), lambda i: F.concat_ws(" ", F.slice(w, i, 2)))
@@ -92,8 +114,9 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     other columns are ignored. Of a very long paragraph all words count.
     """
     model, names, least = train(docs.sparkSession)
-    lines = docs.where(F.col(text_col).rlike(CUES)).select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph_no", "paragraph"))
-    scored = model.transform(_with_grams(lines.where(F.col("paragraph").rlike(CUES))))
+    pattern = needed_words(least_shared)
+    lines = docs.where(F.lower(text_col).rlike(pattern)).select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph_no", "paragraph"))
+    scored = model.transform(_with_grams(lines.where(F.lower("paragraph").rlike(pattern))))
     scored = scored.withColumn("p", vector_to_array("probability")).withColumn("k", F.col("prediction").cast("int"))
 
     def share(template: str) -> Column:

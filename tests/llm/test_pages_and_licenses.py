@@ -43,3 +43,8 @@ def test_licence_notices(frame):
     text = "Some prose here.\nReleased under the MIT License.\nThe driver lost the license yesterday.\nLicensed under CC BY-NC 4.0."
     rows = licenses.find_notices(frame([(1, text), (2, None), (3, ""), (4, "no notice"), (5, "Licensed under the Apache License, Version 2.0.")])).collect()
     assert sorted((r.doc_id, r.paragraph_no, r.family) for r in rows) == [(1, 1, "mit"), (1, 3, "cc-by-nc"), (5, 0, "apache")]
+
+
+def test_notices_without_the_word_licence(frame):
+    rows = licenses.find_notices(frame([(1, "Published under CC BY-SA 4.0."), (2, "Released under the GNU GPL version 2 or later."), (2, "Released under the GNU GPL version 2 or later.")])).collect()
+    assert sorted((r.doc_id, r.paragraph_no, r.family) for r in rows) == [(1, 0, "cc-by-sa"), (2, 0, "gpl"), (2, 0, "gpl")]
