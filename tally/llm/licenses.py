@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 NONE = "none"
@@ -49,6 +49,8 @@ OTHERS = ["The driver lost the license after the third offence.", "A fishing lic
 #: Words too usual to look for first when others of a template do as well.
 USUAL = {"the", "this", "that", "to", "is", "are", "be", "in", "and", "or", "of", "for", "with", "without", "by", "under", "from", "you", "it", "can", "may", "not",
          "no", "any", "all", "a", "use", "work", "file", "free", "following", "person", "part", "terms", "public", "general", "prior", "v", "2", "3", "version"}
+#: Neighbouring lines that are judged together, besides whole blocks between blank lines.
+LINES = 6
 
 
 def words(text: Column) -> Column:
@@ -106,24 +108,59 @@ def train(spark: SparkSession, rejected: float = 0.02) -> tuple[PipelineModel, l
     return model, names, held.agg(F.percentile("p", rejected)).first()[0]
 
 
+def _runs(docs: DataFrame, pattern: str) -> DataFrame:
+    """``(id, text_hash, start, size, paragraph)``: up to ``LINES`` neighbouring lines, and longer blocks, that match ``pattern``."""
+    lines, n = F.col("lines"), F.size("lines")
+
+    def blank(line: Column) -> Column:
+        return F.trim(F.regexp_replace(line, r"\s+", " ")) == ""
+
+    near = F.transform(F.sequence(F.lit(1), n), lambda i: F.struct((i - 1).alias("start"), F.slice(lines, i, LINES).alias("part"), F.lit(False).alias("whole")))
+    edges = F.filter(F.sequence(F.lit(0), n + 1), lambda i: (i == 0) | (i == n + 1) | blank(F.get(lines, i - 1)))
+    blocks = F.transform(F.sequence(F.lit(1), F.size("edges") - 1), lambda k: F.struct(F.get("edges", k - 1).alias("start"), (F.get("edges", k) - F.get("edges", k - 1) - 1).alias("size")))
+    long = F.transform(F.filter(blocks, lambda b: b["size"] > LINES), lambda b: F.struct(b["start"].alias("start"), F.slice(lines, b["start"] + 1, b["size"]).alias("part"), F.lit(True).alias("whole")))
+    split = docs.where(F.lower("text").rlike(pattern)).select("id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines")).withColumn("edges", edges)
+    parts = split.select("id", "text_hash", F.explode(F.concat(near, long)).alias("r")).select("id", "text_hash", "r.*")
+    parts = parts.where(F.lower(F.array_join("part", "\n")).rlike(pattern) & ~blank(F.get("part", F.lit(0))))
+    filled = F.coalesce(F.get(F.filter(F.sequence(F.lit(1), F.size("part")), lambda i: blank(F.get("part", i - 1))), F.lit(0)) - 1, F.size("part"))
+    sizes = F.when(F.col("whole"), F.array(F.size("part"))).otherwise(F.sequence(F.lit(1), filled))
+    runs = parts.withColumn("size", F.explode(sizes)).select("id", "text_hash", "start", "size", F.array_join(F.slice("part", 1, F.col("size")), "\n").alias("paragraph"))
+    return runs.where(F.lower("paragraph").rlike(pattern))
+
+
+def _apart(runs: Column) -> Column:
+    """Of runs in order of preference, those that share no line with one taken before."""
+    def take(taken: Column, run: Column) -> Column:
+        meets = F.exists(taken, lambda t: (t["start"] < run["start"] + run["size"]) & (run["start"] < t["start"] + t["size"]))
+        return F.when(meets, taken).otherwise(F.concat(taken, F.array(run)))
+
+    return F.aggregate(runs, F.filter(runs, lambda r: F.lit(False)), take)
+
+
 def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_shared: float = LEAST_SHARED) -> DataFrame:
-    """``(id, paragraph_no, family, probability, shared, paragraph)`` for every licence notice, paragraphs counted from 0.
+    """``(id, paragraph_no, family, probability, shared, paragraph)`` for every licence notice, lines counted from 0.
 
     ``shared``: the share of a template's words that the paragraph has, for the best template of the family.
-    Paragraphs are lines. Null and empty texts have none; repeated rows give repeated notices; ids may be null;
-    other columns are ignored. Of a very long paragraph all words count.
+    Every line is judged, and so are neighbouring lines together, since notices are often wrapped; ``paragraph_no`` is the
+    first line. Of overlapping finds of one family the shortest counts, of several families the one that shares most.
+    Null and empty texts have none; repeated rows give repeated notices; ids may be null; other columns are ignored.
+    Of a very long paragraph all words count.
     """
     model, names, least = train(docs.sparkSession)
-    pattern = needed_words(least_shared)
-    lines = docs.where(F.lower(text_col).rlike(pattern)).select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph_no", "paragraph"))
-    scored = model.transform(_with_grams(lines.where(F.lower("paragraph").rlike(pattern))))
-    scored = scored.withColumn("p", vector_to_array("probability")).withColumn("k", F.col("prediction").cast("int"))
+    runs = _runs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), needed_words(least_shared))
 
     def share(template: str) -> Column:
-        own = F.array_distinct(words(F.lit(template)))
+        own = F.array(*map(F.lit, template_words(template)))
         return F.size(F.array_intersect(own, F.col("words"))) / F.size(own)
 
-    shared = reduce(lambda c, f: c.when(F.col("family") == f, F.greatest(*map(share, TEMPLATES[f]), F.lit(0.0))), TEMPLATES, F.when(F.lit(False), 0.0))
+    shares = F.array(*[F.greatest(*map(share, list_), F.lit(0.0)) for list_ in TEMPLATES.values()])
+    close = runs.withColumn("words", words(F.col("paragraph"))).withColumn("shares", shares).where(F.array_max("shares") >= least_shared)
+    scored = model.transform(_with_grams(close)).withColumn("p", vector_to_array("probability")).withColumn("k", F.col("prediction").cast("int"))
     found = scored.withColumn("family", F.element_at(F.array(*map(F.lit, names)), F.col("k") + 1)).withColumn("probability", F.element_at("p", F.col("k") + 1))
-    found = found.where((F.col("k") > 0) & (F.col("probability") >= least)).withColumn("shared", shared)
-    return found.where(F.col("shared") >= least_shared).select(F.col("id").alias(id_col), "paragraph_no", "family", "probability", "shared", "paragraph")
+    found = found.where((F.col("k") > 0) & (F.col("probability") >= least)).withColumn("shared", F.get("shares", F.col("k") - 1)).where(F.col("shared") >= least_shared)
+    found = found.select("id", "text_hash", "start", "size", "family", "probability", "shared", "paragraph")
+    for keys, order in ((["id", "text_hash", "family"], [F.col("size"), -F.col("shared")]), (["id", "text_hash"], [F.col("size") > LINES, -F.col("shared"), F.col("size")])):
+        run = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)], "start", "size")
+        taken = _apart(F.array_sort(F.collect_set(run).over(Window.partitionBy(*keys))))
+        found = found.withColumn("run", run).withColumn("taken", taken).where(F.array_contains("taken", F.col("run"))).drop("run", "taken")
+    return found.select(F.col("id").alias(id_col), F.col("start").alias("paragraph_no"), "family", "probability", "shared", "paragraph")

@@ -45,6 +45,16 @@ def test_licence_notices(frame):
     assert sorted((r.doc_id, r.paragraph_no, r.family) for r in rows) == [(1, 1, "mit"), (1, 3, "cc-by-nc"), (5, 0, "apache")]
 
 
+def test_wrapped_licence_notices(frame):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"
+    mpl = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"
+    gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or"
+    narrow = "Redistribution\nand use in\nsource and\nbinary forms,\nwith or without\nmodification,\nare permitted\nprovided that\nthe following\nconditions are met."
+    texts = [bsd, f"Some prose here.\n{mpl}\n\nint x;", f"\n{gpl}", f"x\n\n{narrow}\n\ny"]
+    rows = licenses.find_notices(frame(enumerate(texts))).collect()
+    assert sorted((r.doc_id, r.family) for r in rows) == [(0, "bsd"), (1, "mpl"), (2, "gpl"), (3, "bsd")]
+
+
 def test_notices_without_the_word_licence(frame):
     rows = licenses.find_notices(frame([(1, "Published under CC BY-SA 4.0."), (2, "Released under the GNU GPL version 2 or later."), (2, "Released under the GNU GPL version 2 or later.")])).collect()
     assert sorted((r.doc_id, r.paragraph_no, r.family) for r in rows) == [(1, 0, "cc-by-sa"), (2, 0, "gpl"), (2, 0, "gpl")]
