@@ -12,6 +12,7 @@ import functools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 KINDS = ("assign", "access", "hex", "model")
-BEFORE, WIDTH = 32, 96
+BEFORE, WIDTH, AFTER, STEP = 32, 96, 16, 32
 SPANS = "array<struct<kind: string, start: int, end: int, score: float>>"
 
 
@@ -75,19 +76,38 @@ def _char_features() -> np.ndarray:
 CHARS = _char_features()
 
 
-def windows(text: str, spans: list[tuple[int, int]]) -> np.ndarray:
-    """Features of each string with the characters before and after it: (strings, WIDTH, features)."""
+def begins(text: str, start: int, end: int) -> range:
+    """Where the overlapping windows begin that cover the string and ``AFTER`` characters behind it.
+
+    Any 64 characters of the string lie in one window.
+    """
+    last = min(len(text), end + AFTER)
+    return range(start - BEFORE, max(start - BEFORE + 1, last - WIDTH + STEP), STEP)
+
+
+def windows(text: str, spans: list[tuple[int, int]], at: list[int] | None = None) -> np.ndarray:
+    """Features of a window for each string, from ``at`` on or else from shortly before the string: (strings, WIDTH, features)."""
     out = np.zeros((len(spans), WIDTH, CHARS.shape[1] + 1), np.float32)
     for i, (start, end) in enumerate(spans):
-        begin = start - BEFORE
+        begin = at[i] if at else start - BEFORE
         piece = text[max(0, begin) : begin + WIDTH]
         codes = np.minimum(np.frombuffer(piece.encode("utf-32-le", "replace"), "<u4"), 128)
-        at = max(0, -begin)
-        out[i, at : at + len(codes), :-1] = CHARS[codes]
-        out[i, BEFORE : min(WIDTH, BEFORE + end - start), -1] = 1
+        pad = max(0, -begin)
+        out[i, pad : pad + len(codes), :-1] = CHARS[codes]
+        out[i, max(0, start - begin) : min(WIDTH, end - begin), -1] = 1
     return out
 
 
+def scores(text: str, spans: list[tuple[int, int]], net: CharNet) -> list[float]:
+    """The highest probability among the windows of each string."""
+    best = [0.0] * len(spans)
+    parts = ((i, begin) for i, span in enumerate(spans) for begin in begins(text, *span))
+    while some := list(islice(parts, 1024)):
+        for (i, _), p in zip(some, net.probability(windows(text, [spans[i] for i, _ in some], [begin for _, begin in some])).tolist()):
+            best[i] = max(best[i], p)
+    return best
+
+
 @dataclass
 class CharNet:
     """Convolution over characters, largest response inside and outside of the string, one output."""
@@ -198,12 +218,40 @@ def labelled_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, int, int
     return rows
 
 
+def in_paths(rows: list[tuple[str, int, int, int]]) -> list[tuple[str, int, int, int]]:
+    """The findings, each at the end of a path of one to five harmless strings; positions are those of the finding."""
+    harmless = [text[start:end] for text, start, end, label in rows if not label]
+    out = []
+    for i, (text, start, end, label) in enumerate(rows):
+        path = "".join(harmless[(7 * i + k) % len(harmless)] + "/" for k in range(1 + i % 5))
+        out.append((text[:start] + path + text[start:], start + len(path), end + len(path), label))
+    return out
+
+
 @functools.lru_cache(maxsize=4)
 def default_network(recall: float = 0.98) -> CharNet:
-    """The network trained on ``labelled_findings`` (some seconds, once per process)."""
+    """The network trained on ``labelled_findings``, alone and in paths (some seconds, once per process).
+
+    The threshold is set on further findings, searched for in their raw text: what is no candidate is not found.
+    """
+    x, y = [], []
     rows = labelled_findings()
-    x = np.concatenate([windows(text, [(start, end)]) for text, start, end, _ in rows])
-    return train(x, np.array([r[3] for r in rows], np.float32), recall)
+    for text, start, end, label in rows + in_paths(rows[:2000]):
+        for span in candidates(text, []):
+            for begin in begins(text, *span):
+                inside = min(end, begin + WIDTH) - max(start, begin)
+                if not label or inside <= 0 or inside == end - start:  # no window with a part of a secret
+                    x.append(windows(text, [span], [begin]))
+                    y.append(label and inside > 0)
+    net = train(np.concatenate(x), np.array(y, np.float32), recall)
+    found = []
+    fresh = labelled_findings(1600, seed=12)
+    for text, start, end, label in fresh + in_paths(fresh[:800]):
+        if label:
+            spans = [(s, e) for s, e in candidates(text, []) if s < end and start < e]
+            found.append(max(scores(text, spans, net), default=0.0))
+    net.threshold = max(1e-6, float(np.sort(found)[int((1 - recall) * len(found))]))
+    return net
 
 
 def spans_of(text: str, net: CharNet) -> list[tuple[int, int, int, float]]:
@@ -211,9 +259,7 @@ def spans_of(text: str, net: CharNet) -> list[tuple[int, int, int, float]]:
     base = base_spans(text)
     rest = candidates(text, base)
     found = [(*b, 1.0) for b in base]
-    for at in range(0, len(rest), 1024):
-        part = rest[at : at + 1024]
-        found += [(s, 3, e, float(p)) for (s, e), p in zip(part, net.probability(windows(text, part))) if p >= net.threshold]
+    found += [(s, 3, e, p) for (s, e), p in zip(rest, scores(text, rest, net)) if p >= net.threshold]
     return sorted(found)
 
 
