@@ -40,13 +40,10 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Key-like strings with letters and digits that touch no pattern match."""
+    """Key-like strings that touch no pattern match."""
     out, k = [], 0
     taken = sorted((s, e) for s, _, e in taken)
     for m in CANDIDATE.finditer(text):
-        run = m.group()
-        if run.isalpha() or run.isdigit() or not any(c.isdigit() for c in run) or not any(c.isalpha() for c in run):
-            continue
         while k < len(taken) and taken[k][1] <= m.start():
             k += 1
         if not any(s < m.end() for s, _ in taken[k : k + 1]):
@@ -178,6 +175,16 @@ def train(x: np.ndarray, y: np.ndarray, recall: float = 0.98, filters: int = 24,
     return net
 
 
+#: Ordinary words as long as a key.
+LONG_WORDS = """internationalisation responsibilities incomprehensible misunderstandings telecommunications characteristically disproportionately
+    counterproductive uncharacteristic electromagnetism interdisciplinary straightforwardness compartmentalize psychophysiological photosynthesizing
+    arbeitsunfaehigkeitsbescheinigung geschwindigkeitsbegrenzung rechtsschutzversicherung wissenschaftlichen krankenversicherung bundesverfassungsgericht
+    landwirtschaftliche verantwortungsbewusstsein wirtschaftswissenschaften selbstverstaendlichkeit aufmerksamkeitsdefizit anticonstitutionnellement
+    particulierement professionnellement gouvernementales environnementales responsabilidades internacionalmente desafortunadamente extraordinariamente
+    caracteristicas electrodomesticos precipitevolissimevolmente approssimativamente verantwoordelijkheid werkgelegenheidsbeleid thermodynamically
+    acknowledgements crystallographic heterogeneousness institutionalized unconstitutionally transcontinental microarchitecture""".split()
+
+
 def labelled_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, int, int, int]]:
     """``(text, start, end, label)``: key-like strings in made-up surroundings, half of them made-up secrets.
 
@@ -185,7 +192,8 @@ def labelled_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, int, int
     """
     rng = np.random.default_rng(seed)
     alphabets = {"hex": "0123456789abcdef", "HEX": "0123456789ABCDEF", "mixed": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
-                 "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"}
+                 "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+                 "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", "lower": "abcdefghijklmnopqrstuvwxyz"}
     syllables = "an be con der en fer gra hin in jo ka lo men no or per qua re st tion un ver wa ist ya zu".split()
     leads = ["Authorization: Bearer ", "pwd=", "client key ", "auth: ", "credentials ", "private_key = ", "access key is ", "login with ", "x-auth ", ""]
 
@@ -201,8 +209,11 @@ def labelled_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, int, int
             lambda: f"{word()}-{word()}-{word()}-{year}", lambda: f"/{year}/{a:02}/{b:02}/{word()}-{word()}", lambda: f"{year}-{a:02}-{b:02}T{a:02}-{b:02}Z",
             lambda: f"{word()}_{word()}_v{a}_{b}_{word()}", lambda: f"{word()}{word()}{word()}{a}", lambda: f"{a}{word()}{word()}{word()}{word()}",
             lambda: f"ISBN-978-{a}-{b:05}-{year}-{a}", lambda: f"{word()}/{word()}/{word()}{b}/{word()}", lambda: f"DE{draw('0123456789', 20)}",
-            lambda: f"{word().upper()}-{word().upper()}-{year}-{b:03}",
-        ][rng.integers(0, 10)]()
+            lambda: f"{word().upper()}-{word().upper()}-{year}-{b:03}", lambda: LONG_WORDS[rng.integers(0, len(LONG_WORDS))],
+            lambda: LONG_WORDS[rng.integers(0, len(LONG_WORDS))].capitalize(), lambda: f"{word()}{word()}{word()}{word()}{word()}",
+            lambda: f"{word()}{word().capitalize()}{word().capitalize()}{word().capitalize()}", lambda: "-=_/+"[rng.integers(0, 5)] * int(rng.integers(16, 80)),
+            lambda: draw("0123456789", int(rng.integers(16, 30))), lambda: f"{word()}-{word()}-{word()}-{word()}",
+        ][rng.integers(0, 17)]()
 
     rows = []
     while len(rows) < n:
@@ -210,7 +221,7 @@ def labelled_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, int, int
         before = " ".join(word() for _ in range(rng.integers(0, 8))) + " "
         if label:
             before += leads[rng.integers(0, len(leads))]
-            string = draw(list(alphabets.values())[rng.integers(0, len(alphabets))], int(rng.integers(18, 65)))
+            string = draw(list(alphabets.values())[rng.integers(0, len(alphabets))], int(rng.integers(16, 65)))
         else:
             string = harmless()
         text = before + string + " " + " ".join(word() for _ in range(rng.integers(0, 8)))
