@@ -108,6 +108,11 @@ def train(spark: SparkSession, rejected: float = 0.02) -> tuple[PipelineModel, l
     return model, names, held.agg(F.percentile("p", rejected)).first()[0]
 
 
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with a column that is computed once a row, however often filters and later columns use it."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def _runs(docs: DataFrame, pattern: str) -> DataFrame:
     """``(id, text_hash, start, size, paragraph)``: up to ``LINES`` neighbouring lines, and longer blocks, that match ``pattern``."""
     lines, n = F.col("lines"), F.size("lines")
@@ -119,12 +124,14 @@ def _runs(docs: DataFrame, pattern: str) -> DataFrame:
     edges = F.filter(F.sequence(F.lit(0), n + 1), lambda i: (i == 0) | (i == n + 1) | blank(F.get(lines, i - 1)))
     blocks = F.transform(F.sequence(F.lit(1), F.size("edges") - 1), lambda k: F.struct(F.get("edges", k - 1).alias("start"), (F.get("edges", k) - F.get("edges", k - 1) - 1).alias("size")))
     long = F.transform(F.filter(blocks, lambda b: b["size"] > LINES), lambda b: F.struct(b["start"].alias("start"), F.slice(lines, b["start"] + 1, b["size"]).alias("part"), F.lit(True).alias("whole")))
-    split = docs.where(F.lower("text").rlike(pattern)).select("id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines")).withColumn("edges", edges)
+    split = docs.where(F.lower("text").rlike(pattern)).select("id", F.xxhash64("text").alias("text_hash"), F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+    split = _once(split, "edges", edges)
     parts = split.select("id", "text_hash", F.explode(F.concat(near, long)).alias("r")).select("id", "text_hash", "r.*")
     parts = parts.where(F.lower(F.array_join("part", "\n")).rlike(pattern) & ~blank(F.get("part", F.lit(0))))
     filled = F.coalesce(F.get(F.filter(F.sequence(F.lit(1), F.size("part")), lambda i: blank(F.get("part", i - 1))), F.lit(0)) - 1, F.size("part"))
     sizes = F.when(F.col("whole"), F.array(F.size("part"))).otherwise(F.sequence(F.lit(1), filled))
-    runs = parts.withColumn("size", F.explode(sizes)).select("id", "text_hash", "start", "size", F.array_join(F.slice("part", 1, F.col("size")), "\n").alias("paragraph"))
+    runs = parts.withColumn("size", F.explode(sizes))
+    runs = _once(runs, "paragraph", F.array_join(F.slice("part", 1, F.col("size")), "\n")).drop("part", "whole")
     return runs.where(F.lower("paragraph").rlike(pattern))
 
 
@@ -154,7 +161,7 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return F.size(F.array_intersect(own, F.col("words"))) / F.size(own)
 
     shares = F.array(*[F.greatest(*map(share, list_), F.lit(0.0)) for list_ in TEMPLATES.values()])
-    close = runs.withColumn("words", words(F.col("paragraph"))).withColumn("shares", shares).where(F.array_max("shares") >= least_shared)
+    close = _once(_once(runs, "words", words(F.col("paragraph"))), "shares", shares).where(F.array_max("shares") >= least_shared)
     scored = model.transform(_with_grams(close)).withColumn("p", vector_to_array("probability")).withColumn("k", F.col("prediction").cast("int"))
     found = scored.withColumn("family", F.element_at(F.array(*map(F.lit, names)), F.col("k") + 1)).withColumn("probability", F.element_at("p", F.col("k") + 1))
     found = found.where((F.col("k") > 0) & (F.col("probability") >= least)).withColumn("shared", F.get("shares", F.col("k") - 1)).where(F.col("shared") >= least_shared)
