@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import byte_bpe, exact_dedup, language, licenses, packing, quality, secrets, simhash, url_filter, warc
+from tally.llm import byte_bpe, exact_dedup, language, licenses, packing, quality, secrets, simhash, url_filter, vectors, warc
 from tally.llm.vocabularies import tokenizer_file
 from tally.session import job_dir
 from tally.sources.tables import read_table
@@ -96,3 +96,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path and verdict of every page's URL."""
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding among those with a cosine of 0.9 or more, whatever their labels."""
+    return vectors.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.9)
