@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.columns import OPEN_END, strip_ws, strip_zeros
-from tally.operators.keyed import key_group_size, union_all
+from tally.operators.keyed import key_group_size, last_values_before, union_all
 
 KEYS = ["k1", "k2"]
 VERSION = ["k1", "k2", "attr", "start_date", "end_date"]
@@ -158,6 +158,32 @@ def scd2_merge(history: DataFrame, updates: DataFrame, as_of, order_by: str | No
     return merged.unionByName(opened).select(*VERSION)
 
 
+def scd2_full_extract(history: DataFrame, extract: DataFrame, as_of) -> DataFrame:
+    """The history after loading a complete extract ``(k1, k2, attr)`` of all values that hold from ``as_of`` on.
+
+    A key's open version stays if its value is the extract's (null equals null). Otherwise it ends the day before
+    ``as_of``, or goes if it only started on that day, and the extract's value opens; a key that the extract no longer
+    holds just ends. Keys without an open version open. Closed versions never change, and loading the same extract
+    again changes nothing. Fails when an open version starts after ``as_of``, or when a key has two values in the extract.
+    """
+    d = _date(as_of)
+    news = latest_update(extract, None).withColumn("_given", F.lit(True))
+    current = scd_current(history).select(*VERSION).withColumn("_open", F.lit(True))
+    both = current.join(news, KEYS, "full")
+    is_open, given = F.col("_open").isNotNull(), F.col("_given").isNotNull()
+    version = F.struct("attr", "start_date", "end_date")
+    ended = F.struct("attr", "start_date", F.date_sub(d, 1).alias("end_date"))
+    added = F.struct(F.col("new_attr").alias("attr"), d.alias("start_date"), _open().alias("end_date"))
+    late = F.concat_ws(" ", F.lit("the open version starts after"), F.lit(str(as_of)), F.lit("for key"), "k1", "k2")
+    versions = (
+        F.when(is_open & (F.col("start_date") > d), F.raise_error(late))
+        .when(is_open & given & F.col("attr").eqNullSafe(F.col("new_attr")), F.array(version))
+        .otherwise(F.array(F.when(is_open & (F.col("start_date") < d), ended), F.when(given, added)))
+    )
+    loaded = both.select(*KEYS, F.inline(F.filter(versions, lambda v: v.isNotNull())))
+    return history.where(F.col("end_date") != _open()).select(*VERSION).unionByName(loaded)
+
+
 def scd2_apply_batches(history: DataFrame, updates: DataFrame, batch_col: str = "batch_date",
                        order_by: str = "seq") -> DataFrame:
     """The history after applying every batch of ``updates`` in ``batch_col`` order with ``scd2_merge``, in one pass.
@@ -223,6 +249,46 @@ def attributes_as_of(history: DataFrame, on_date, attributes: tuple[str, ...] =
     return snap.groupBy("k1").pivot("k2", list(attributes)).agg(F.first("attr"))
 
 
+def profile_timeline(history: DataFrame, attributes: tuple[str, ...] = TEAM_ATTRIBUTES) -> DataFrame:
+    """Each ``k1``'s attributes side by side: a row ``(k1, start_date, end_date, *attributes)`` per stretch of days without a change.
+
+    On a day an attribute has the value of its valid version with the latest start, and null if none is valid. Days on
+    which no attribute has a version give no row. Null equals null, so a version that only repeats the value before it
+    starts no new row. Of versions that share key and start, the one that ends last counts.
+
+    First every key's value is looked up on the days on which one of its versions starts or has just ended; then
+    these changes are swept in order of the day, each carrying the other attributes' latest values along. The sweep runs
+    over ordered slices, so that no ``k1`` needs a task of its own.
+    """
+    starts = history.where(F.col("k2").isin(*attributes) & (F.col("start_date") <= F.col("end_date"))).groupBy(*KEYS, "start_date").agg(
+        F.max(F.struct("end_date", "attr")).alias("v")
+    )
+    versions = starts.select(*KEYS, "start_date", "v.end_date", "v.attr")
+    after = F.when(F.col("end_date") < _open(), F.date_add("end_date", 1))
+    days = versions.select(*KEYS, F.explode(F.array("start_date", after)).alias("day")).where("day is not null").distinct()
+    values = days.join(versions, KEYS).groupBy(*KEYS, "day").agg(
+        F.max(F.when(F.col("day").between(F.col("start_date"), F.col("end_date")), F.struct("start_date", "attr"))).alias("v")
+    )
+    value = F.struct(F.col("v").isNotNull().alias("valid"), F.col("v.attr").alias("attr"))
+    changes = values.groupBy("k1", "day").agg(*[F.max(F.when(F.col("k2") == a, value)).alias(f"new_{i}") for i, a in enumerate(attributes)])
+    swept = last_values_before(changes, ["k1"], [F.col("day")], {f"old_{i}": f"new_{i}" for i in range(len(attributes))})
+
+    def state(names: list[Column]) -> Column:
+        some = F.exists(F.array(*[n["valid"] for n in names]), lambda v: F.coalesce(v, F.lit(False)))
+        return F.struct(some.alias("some"), *[n["attr"].alias(f"a{i}") for i, n in enumerate(names)])
+
+    places = range(len(attributes))
+    now = state([F.coalesce(f"new_{i}", f"old_{i}") for i in places])
+    was = state([F.col(f"old_{i}") for i in places])
+    stretches = last_values_before(
+        swept.select("k1", "day", now.alias("now"), was.alias("was")).where("now != was"), ["k1"], [F.desc("day")], {"next": "day"}
+    )
+    return stretches.where("now.some").select(
+        "k1", F.col("day").alias("start_date"), F.coalesce(F.date_sub("next", 1), _open()).alias("end_date"),
+        *[F.col(f"now.a{i}").alias(a) for i, a in enumerate(attributes)],
+    )
+
+
 def scd_change_counts(history: DataFrame) -> DataFrame:
     """Per key: number of versions, first start, last end and whether a version is open."""
     return history.groupBy(*KEYS).agg(

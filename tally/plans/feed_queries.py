@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators import estimates, quality, results, scd
+from tally.operators import estimates, quality, records, results, scd
 from tally.operators.brackets import knockout_brackets
 from tally.operators.strength import fit_team_strengths
 from tally.sources.tables import Tables
@@ -232,6 +232,51 @@ FROM cur
 LEFT JOIN c a ON a.k1 = CAST(cur.team1 AS VARCHAR) AND CAST(cur.played_at AS DATE) BETWEEN a.start_date AND a.end_date
 LEFT JOIN c b ON b.k1 = CAST(cur.team2 AS VARCHAR) AND CAST(cur.played_at AS DATE) BETWEEN b.start_date AND b.end_date"""
 
+def coach_spell_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every coach's spell at a team with the team's record on the pitch during it."""
+    return records.spell_records(_current(spark, tables_dir), Tables(spark, tables_dir).scd_history, "coach")
+
+
+COACH_SPELL_RECORDS_SQL = f"""WITH {CURRENT_CTE}, {CUR_SIDES_CTE},
+s AS (SELECT team_id, start_date, end_date, attr AS coach, gf, ga FROM cur_sides JOIN scd_history ON k2 = 'coach' AND attr IS NOT NULL
+  AND k1 = CAST(team_id AS VARCHAR) AND CAST(played_at AS DATE) BETWEEN start_date AND end_date WHERE gf IS NOT NULL AND ga IS NOT NULL)
+SELECT team_id, start_date, end_date, coach, count(*) AS matches, count_if(gf > ga) AS won, count_if(gf = ga) AS drawn, count_if(gf < ga) AS lost,
+       sum(gf) AS goals_for, sum(ga) AS goals_against, (3 * count_if(gf > ga) + count_if(gf = ga)) / count(*) AS points_per_match
+FROM s GROUP BY ALL"""
+
+
+def team_unbeaten_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's longest run of matches without a defeat, and whether it still lasts."""
+    return records.unbeaten_runs(_current(spark, tables_dir))
+
+
+TEAM_UNBEATEN_RUNS_SQL = f"""WITH {CURRENT_CTE}, {CUR_SIDES_CTE},
+d AS (SELECT *, sum(CAST(gf < ga AS INT)) OVER (PARTITION BY team_id ORDER BY played_at, match_id) AS run
+      FROM cur_sides WHERE gf IS NOT NULL AND ga IS NOT NULL),
+r AS (SELECT team_id, run, count_if(gf >= ga) AS run_length, count_if(gf > ga) AS wins,
+             (list(match_id ORDER BY played_at, match_id) FILTER (gf >= ga))[1] AS first_match_id,
+             (list(match_id ORDER BY played_at DESC, match_id DESC) FILTER (gf >= ga))[1] AS last_match_id,
+             run = max(run) OVER (PARTITION BY team_id) AS newest
+      FROM d GROUP BY team_id, run)
+SELECT team_id, run_length, wins, first_match_id, last_match_id, newest AND run_length > 0 AS is_current
+FROM r QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY run_length DESC, run) = 1"""
+
+
+def points_restatement_report(spark: SparkSession, tables_dir: str, published_at: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Teams whose points before a table was published have changed since, through late results and corrections."""
+    return records.points_restatement(_feed(spark, tables_dir), published_at)
+
+
+POINTS_RESTATEMENT_REPORT_SQL = """WITH f AS (SELECT *, TIMESTAMP '2025-01-01' AS p FROM match_results WHERE played_at < TIMESTAMP '2025-01-01'),
+v AS (SELECT *, 'then' AS known FROM f WHERE ingested_at < p QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY ingested_at DESC) = 1
+      UNION ALL SELECT *, 'now' FROM f QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY ingested_at DESC) = 1),
+s AS (SELECT known, team1 AS team_id, team1_goals AS gf, team2_goals AS ga FROM v UNION ALL SELECT known, team2, team2_goals, team1_goals FROM v),
+t AS (SELECT *, CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END AS points FROM s WHERE gf IS NOT NULL AND ga IS NOT NULL)
+SELECT team_id, count_if(known = 'then') AS matches_then, coalesce(sum(points) FILTER (known = 'then'), 0) AS points_then,
+       count_if(known = 'now') AS matches_now, coalesce(sum(points) FILTER (known = 'now'), 0) AS points_now
+FROM t GROUP BY team_id HAVING matches_then <> matches_now OR points_then <> points_now"""
+
+
 def team_strength_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attack and defence strengths per team from current results (penalised Poisson goals model)."""
     return fit_team_strengths(_current(spark, tables_dir), tol=1e-8)

@@ -115,6 +115,13 @@ def scd2_pairwise_job(spark: SparkSession, history_lines: DataFrame, update_line
     return merged, text
 
 
+def seed_typed_history(spark: SparkSession, store_root: str, history: DataFrame) -> None:
+    """Start a history store from typed versions (only when the store is still empty)."""
+    store = VersionedStore(spark, store_root)
+    if store.current() is None:
+        store.commit(history.select(*scd.VERSION))
+
+
 def seed_history(spark: SparkSession, store_root: str, history_lines: DataFrame) -> None:
     """Start a history store from delivered history lines (only when the store is still empty)."""
     store = VersionedStore(spark, store_root, fmt="text")
@@ -181,6 +188,20 @@ def scd2_daily_replay(spark: SparkSession, store_root: str, history: DataFrame,
     return store.read()
 
 
+def scd2_full_extract_job(spark: SparkSession, store_root: str, extract: DataFrame, as_of) -> DataFrame:
+    """Load a complete extract of all team attributes into the stored history and replace the history with the result.
+
+    The result is written whole before it becomes current, so that a stop leaves the old or the new history. Loading the
+    same extract again changes nothing. Returns the new history.
+    """
+    store = VersionedStore(spark, store_root)
+    history = store.read()
+    if history is None:
+        raise FileNotFoundError(f"no committed history in {store_root}")
+    store.commit(scd.scd2_full_extract(history, extract, as_of), {"extract": str(as_of)})
+    return store.read()
+
+
 def incremental_points_merge(spark: SparkSession, store_root: str, feed: DataFrame, through=None) -> DataFrame:
     """Merge the points of every day that arrived since the last run into the stored all-stage table.
 

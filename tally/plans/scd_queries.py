@@ -183,3 +183,21 @@ v AS (SELECT *, lead(start_date) OVER (PARTITION BY k1, k2 ORDER BY start_date,
 SELECT * FROM kept
 UNION ALL SELECT k1, k2, attr, start_date, CASE WHEN nxt IS NULL THEN DATE '9999-12-31' ELSE CAST(nxt - 1 AS DATE) END
 FROM v WHERE nxt IS NULL OR nxt <> start_date"""
+
+
+def team_profile_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's six attributes side by side, one row per stretch of days without a change."""
+    return scd.profile_timeline(Tables(spark, tables_dir).scd_history)
+
+
+_VALUES = ", ".join(f"(list(h.attr ORDER BY h.start_date DESC) FILTER (h.k2 = '{a}'))[1] AS {a}" for a in scd.TEAM_ATTRIBUTES)
+_NAMES = ", ".join(scd.TEAM_ATTRIBUTES)
+# Every team's values on each day on which a version starts or has just ended, less the days that change nothing.
+TEAM_PROFILE_TIMELINE_SQL = f"""WITH h AS (SELECT * FROM scd_history WHERE k2 IN {scd.TEAM_ATTRIBUTES}),
+d AS (SELECT k1, start_date AS day FROM h UNION SELECT k1, end_date + 1 FROM h WHERE end_date < DATE '9999-12-31'),
+v AS (SELECT d.k1, d.day, count(h.k1) > 0 AS valid, {_VALUES}
+      FROM d LEFT JOIN h ON h.k1 = d.k1 AND d.day BETWEEN h.start_date AND h.end_date GROUP BY d.k1, d.day),
+s AS (SELECT *, row(valid, {_NAMES}) AS state FROM v),
+c AS (SELECT * FROM s QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY k1 ORDER BY day)),
+e AS (SELECT *, lead(day) OVER (PARTITION BY k1 ORDER BY day) AS next FROM c)
+SELECT k1, day AS start_date, coalesce(next - 1, DATE '9999-12-31') AS end_date, {_NAMES} FROM e WHERE valid"""
