@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators import scd, tournament
+from tally.operators import ratings, scd, tournament, tournament_report
 from tally.sources import matches as match_src
 from tally.sources import scd_lines as scd_src
 from tally.sources.lines import read_lines, write_single_text
@@ -236,3 +236,43 @@ def incremental_points_merge(spark: SparkSession, store_root: str, feed: DataFra
 def _plus(a: str, b: str) -> Column:
     """Sum that skips nulls and is null only where both are."""
     return F.coalesce(F.col(a) + F.col(b), a, b)
+
+
+def glicko_ratings_job(spark: SparkSession, store_root: str, current: DataFrame, through: int | None = None) -> DataFrame:
+    """Carry every team's Glicko rating from month to month: ``(team_id, rating, deviation, rated_matches)``.
+
+    The ratings after each month are a version of the store that names the month, so that a run after a stop, or with the
+    next month's results, goes on from there. Months are rated in order and all teams of one at once. ``through`` stops
+    after that month (months since year 0). Results that arrive for a rated month are not seen; start a new store for them.
+    """
+    store, work = VersionedStore(spark, store_root), f"{store_root.rstrip('/')}/scores-{uuid.uuid4().hex}"
+    monthly = ratings.monthly_scores(current)
+    monthly.write.partitionBy("month").parquet(work)
+    scores, version = spark.read.schema(monthly.schema).parquet(work), store.current()
+    last = version.meta["month"] if version else -1
+    months = sorted(r.month for r in scores.select("month").distinct().collect() if r.month > last and (through is None or r.month <= through))
+    state = store.read() if version else spark.createDataFrame([], ratings.STATE)
+    for month in months:
+        store.commit(ratings.rate_month(state, scores.where(F.col("month") == month), month), {"month": month})
+        state = store.read()
+        store.drop_superseded()
+    return state.select("team_id", "rating", "deviation", "rated_matches")
+
+
+def tournament_report_job(spark: SparkSession, store_root: str, current: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write how every team did in every tournament, and apart from it the tournaments without a champion.
+
+    Both tables appear together: the report's commit names the list, which is written before. Returns them as written.
+    """
+    store, parts = VersionedStore(spark, store_root), f"{store_root.rstrip('/')}/parts-{uuid.uuid4().hex}"
+    tournament_report.tournament_report(current, teams).write.parquet(f"{parts}/report")
+    report = spark.read.parquet(f"{parts}/report")
+    tournament_report.without_champion(report).write.parquet(f"{parts}/without_champion")
+    store.commit(spark.createDataFrame([(parts,)], "folder STRING"), {"folder": parts})
+    return read_tournament_report(spark, store_root)
+
+
+def read_tournament_report(spark: SparkSession, store_root: str) -> tuple[DataFrame, DataFrame]:
+    """The report and the tournaments without a champion of the last job that finished."""
+    folder = VersionedStore(spark, store_root).current().meta["folder"]
+    return spark.read.parquet(f"{folder}/report"), spark.read.parquet(f"{folder}/without_champion")
