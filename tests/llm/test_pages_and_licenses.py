@@ -50,9 +50,11 @@ def test_wrapped_licence_notices(frame):
     mpl = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"
     gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or"
     narrow = "Redistribution\nand use in\nsource and\nbinary forms,\nwith or without\nmodification,\nare permitted\nprovided that\nthe following\nconditions are met."
-    texts = [bsd, f"Some prose here.\n{mpl}\n\nint x;", f"\n{gpl}", f"x\n\n{narrow}\n\ny"]
+    inside = "\n".join(["the house is old and the road is long"] * 9 + narrow.split("\n") + ["nobody came to see it"] * 9)
+    texts = [bsd, f"Some prose here.\n{mpl}\n\nint x;", f"\n{gpl}", f"x\n\n{narrow}\n\ny", inside]
     rows = licenses.find_notices(frame(enumerate(texts))).collect()
-    assert sorted((r.doc_id, r.family) for r in rows) == [(0, "bsd"), (1, "mpl"), (2, "gpl"), (3, "bsd")]
+    assert sorted((r.doc_id, r.family) for r in rows) == [(0, "bsd"), (1, "mpl"), (2, "gpl"), (3, "bsd"), (4, "bsd")]
+    assert [r.paragraph_no for r in rows if r.doc_id == 4] == [9]
 
 
 def test_notices_without_the_word_licence(frame):
