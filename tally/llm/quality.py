@@ -2,7 +2,8 @@
 
 Running text costs a subword tokenizer a typical number of characters per token, few fallbacks to single
 bytes, and a varied set of tokens. Symbol soup, markup remains, shouted or repeated words leave these
-bands. The bands are given per script, since vocabularies serve scripts differently.
+bands. The bands are given per script, since vocabularies serve scripts differently. Token entropy is also held
+against that of the other texts: one far below what is usual for its script and length is rejected.
 """
 
 from __future__ import annotations
@@ -15,16 +16,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tally.llm.vocabularies import read_bytes
+from tally.session import job_dir
 
 SYMBOLS = b"#*$%&|<>"
 CACHED_WORDS = 500_000
 #: Least share of the entropy that a text would have if all its tokens differed.
 LEAST_SPREAD = 0.57
+#: Token entropy may lie this many standard deviations below the median of texts of the same script and length.
+DEVIATIONS = 3.5
+#: That deviation is taken as this many bits at least, lest many copies of one text make others look unusual.
+LEAST_DEVIATION = 0.12
+#: Different texts of one script and length from which on their median counts.
+LEAST_TEXTS = 50
 #: Least share of Latin letters with Vietnamese marks in Vietnamese; its short syllables take more tokens.
 MARKED = 0.05
 
@@ -161,8 +169,11 @@ MEASURES = {"n_words": "bigint", "word_chars": "bigint", "n_symbols": "bigint",
             "script": "string", "chars_per_token": "double", "byte_fallback": "double", "token_entropy": "double"}
 
 
-def _verdict(bands: dict[str, Band]) -> tuple:
-    base_failed = (F.col("_m.n_words") < 50) | (100 * F.col("_m.n_repeat_words") > 50 * F.col("_m.n_words"))
+def _base_failed() -> Column:
+    return (F.col("_m.n_words") < 50) | (100 * F.col("_m.n_repeat_words") > 50 * F.col("_m.n_words"))
+
+
+def _inside(bands: dict[str, Band]) -> Column:
     most_entropy = F.log2(F.try_divide("_m.word_chars", "_m.chars_per_token"))  # of that many tokens
     inside = F.lit(False)
     for script, b in bands.items():
@@ -173,7 +184,35 @@ def _verdict(bands: dict[str, Band]) -> tuple:
             own & F.col("_m.chars_per_token").between(b.least_chars, b.most_chars)
             & (F.col("_m.byte_fallback") <= b.most_fallback) & (F.col("_m.token_entropy") >= F.least(F.lit(b.least_entropy), LEAST_SPREAD * most_entropy))
         )
-    return base_failed, ~base_failed & inside
+    return inside
+
+
+def usual_entropy(measured: DataFrame) -> DataFrame:
+    """``(script, length, least)``: the least usual token entropy by script and length, from all texts whose base holds.
+
+    ``length`` counts half powers of two of the number of tokens, so the result has few rows at any input size.
+    The deviation is that of the upper half, where poor texts are not; equal texts count once.
+    """
+    texts = measured.where(~_base_failed()).select("_m.script", _length().alias("length"), "_m.word_chars", "_m.chars_per_token", "_m.token_entropy").distinct()
+    found = texts.groupBy("script", "length").agg(F.percentile_approx("token_entropy", [0.5, 0.75]).alias("q"), F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS)
+    deviation = F.greatest((F.get("q", 1) - F.get("q", 0)) / 0.6745, F.lit(LEAST_DEVIATION))
+    return found.select("script", "length", (F.get("q", 0) - DEVIATIONS * deviation).alias("least"))
+
+
+def _length() -> Column:
+    return F.floor(2 * F.log2(F.try_divide("_m.word_chars", "_m.chars_per_token")))
+
+
+def _judged(measured: DataFrame, bands: dict[str, Band]) -> DataFrame:
+    """``measured`` with ``_failed`` and ``_kept``; stored first, since all measures must be known before the first verdict."""
+    spark = measured.sparkSession
+    stored = job_dir(spark, "quality")
+    measured.write.parquet(stored)
+    measured = spark.read.schema(measured.schema).parquet(stored)
+    usual = F.broadcast(usual_entropy(measured))
+    judged = measured.join(usual, (usual["script"] == F.col("_m.script")) & (usual["length"] == _length()), "left")
+    kept = ~_base_failed() & _inside(bands) & F.coalesce(F.col("_m.token_entropy") >= usual["least"], F.lit(True))
+    return judged.select(*measured.columns, _base_failed().alias("_failed"), kept.alias("_kept"))
 
 
 def with_measures(docs: DataFrame, piece_model: str, text_col: str = "text") -> DataFrame:
@@ -199,17 +238,16 @@ def quality_report(docs: DataFrame, piece_model: str, id_col: str = "doc_id", te
 
     ``base_failed``: fewer than 50 words, or more than half of the words in three-word windows that occur
     twice or more. ``kept``: the base holds and all token measures lie in the band of the text's main script,
-    or in that of "other" if the script has none.
+    or in that of "other" if the script has none, and its token entropy isn't unusually low among all rows.
     Null and empty texts have no words and fail. Ids may be null or repeated; other columns are ignored.
     ``piece_model`` is a SentencePiece file with byte fallback.
     """
     measured = with_measures(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), piece_model, "_text")
-    failed, kept = _verdict(bands)
-    return measured.select(F.col("_id").alias(id_col), "_m.*", failed.alias("base_failed"), kept.alias("kept"))
+    return _judged(measured, bands).select(F.col("_id").alias(id_col), "_m.*", F.col("_failed").alias("base_failed"), F.col("_kept").alias("kept"))
 
 
 def keep_good(docs: DataFrame, piece_model: str, text_col: str = "text", bands: dict[str, Band] = BANDS) -> DataFrame:
     """The rows that ``quality_report`` would keep, all columns unchanged."""
     rows = docs.select(F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(docs.columns)]).alias("_row"), F.col(text_col).alias("_text"))
-    kept = with_measures(rows, piece_model, "_text").where(_verdict(bands)[1])
+    kept = _judged(with_measures(rows, piece_model, "_text").drop("_text"), bands).where("_kept")
     return kept.select(*[F.col(f"_row.c{i}").alias(c) for i, c in enumerate(docs.columns)])
