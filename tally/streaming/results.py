@@ -1,8 +1,8 @@
 """Streaming jobs over the result feed: the current results table and the points table.
 
-Both read the feed with the file source (new files are picked up as they land), write through an
-exactly-once ``foreachBatch`` sink, and keep their progress in a checkpoint folder, so a stop and a
-restart with the same folders give the same final table as one uninterrupted run.
+Both read the feed with the file source (new files are picked up as they land), store what a micro-batch
+changed as one partition, and keep their progress in a checkpoint folder. Readers merge the partitions, so a
+stop and a restart with the same folders give the same final table as one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.operators.results import latest_results
 from tally.operators.tournament import team_match_points
-from tally.streaming.sinks import MergeOnReadSink
+from tally.streaming.batches import read_batches, write_batch
 
 
 def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,8 +39,8 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return parquet_stream(spark, path, max_files_per_trigger)
 
 
-def _start(df: DataFrame, sink, checkpoint: str, output_mode: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, store, checkpoint: str, output_mode: str, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -51,44 +51,41 @@ FEED_SCHEMA = (
 )
 
 
-def start_latest_results(spark: SparkSession, feed_path: str, table_root: str, checkpoint: str,
-                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                         compact_every: int = 20) -> tuple[StreamingQuery, MergeOnReadSink]:
-    """Upsert arriving result rows into a current results table, one row per match.
+def start_latest_results(spark: SparkSession, feed_path: str, table: str, checkpoint: str,
+                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the current version of every match from arriving result rows.
 
-    The current version of a match is its row with the greatest ``ingested_at``, a rule that does
-    not depend on arrival order or batching: each micro-batch appends its own latest rows, readers
-    merge them with the last compacted table, and compaction runs every ``compact_every`` batches.
-    A late row older than the stored version never replaces it, and nothing is dropped.
+    The current version of a match is its row with the greatest ``ingested_at``, a rule that does not depend
+    on arrival order or batching: each micro-batch stores its own latest rows, and ``read_latest_results``
+    takes the latest of those. A late row older than the stored version never replaces it, and nothing is dropped.
     """
-    sink = MergeOnReadSink(spark, table_root, latest_results, FEED_SCHEMA, compact_every)
-    query = _start(feed_stream(spark, feed_path, max_files_per_trigger), sink, checkpoint, "append", available_now)
-    return query, sink
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(latest_results(batch), batch_id, table)
 
+    return _start(feed_stream(spark, feed_path, max_files_per_trigger), store, checkpoint, "append", available_now)
 
-def _newest_total(df: DataFrame) -> DataFrame:
-    """Per team, the total emitted by the latest micro-batch."""
-    newest = df.groupBy("team_id").agg(F.max(F.struct("_batch", "points")).alias("_t"))
-    return newest.select("team_id", F.col("_t._batch").alias("_batch"), F.col("_t.points").alias("points"))
 
+def read_latest_results(spark: SparkSession, table: str) -> DataFrame:
+    return latest_results(read_batches(spark, table, FEED_SCHEMA).drop("batch_id"))
 
-def start_points_table(spark: SparkSession, feed_path: str, table_root: str, checkpoint: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None,
-                       compact_every: int = 20) -> tuple[StreamingQuery, MergeOnReadSink]:
+
+def start_points_table(spark: SparkSession, feed_path: str, table: str, checkpoint: str,
+                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running 3/1/0 points per team over every delivered row.
 
-    A streaming aggregation keeps the totals in the state store (checkpointed with the offsets);
-    in update mode each micro-batch emits the teams whose totals changed. The sink appends those
-    rows tagged with the batch id and a reader keeps each team's newest total, so a micro-batch
-    writes only the teams it changed. No watermark is set, so late rows count like any other.
+    A streaming aggregation keeps the totals in the state store (checkpointed with the offsets); in update
+    mode each micro-batch stores only the teams whose totals changed, and ``read_points_table`` takes each
+    team's newest total. No watermark is set, so late rows count like any other.
     """
     totals = team_match_points(feed_stream(spark, feed_path, max_files_per_trigger)).groupBy("team_id").agg(
         F.sum("points").alias("points")
     )
-    sink = MergeOnReadSink(
-        spark, table_root, _newest_total, "team_id BIGINT, _batch BIGINT, points BIGINT", compact_every,
-        prepare=lambda df, batch_id: df.withColumn("_batch", F.lit(batch_id).cast("bigint")),
-        present=lambda df: df.select("team_id", "points"),
-    )
-    query = _start(totals, sink, checkpoint, "update", available_now)
-    return query, sink
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, table)
+
+    return _start(totals, store, checkpoint, "update", available_now)
+
+
+def read_points_table(spark: SparkSession, table: str) -> DataFrame:
+    return read_batches(spark, table, "team_id BIGINT, points BIGINT").groupBy("team_id").agg(F.max_by("points", "batch_id").alias("points"))

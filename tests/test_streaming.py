@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result, including after a stop and a restart between files."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -7,13 +8,11 @@ from pyspark.sql import functions as F
 
 from tally.operators import results, tournament
 from tally.plans import jobs
-from tally.sources.matches import classify_match_lines, valid_matches
-from tally.sources.lines import read_lines
 from tally.sources.tables import Tables, table_path
-from tally.streaming.match_ingest import start_match_ingest
-from tally.streaming.results import start_latest_results, start_points_table
-from tally.streaming.scd_apply import start_scd2_apply
-from tally.streaming.sinks import MergeOnReadSink
+from tally.streaming.match_ingest import read_streamed_matches, start_match_ingest
+from tally.streaming.results import read_latest_results, read_points_table, start_latest_results, start_points_table
+from tally.streaming.batches import read_batches, write_batch
+from tally.streaming.scd_apply import DailyScdApplier, start_scd2_apply
 from tests.conftest import tables_dir
 
 
@@ -40,17 +39,11 @@ def test_latest_results_and_points_survive_restarts(spark, scratch):
     pieces = split_feed(feed_dir, source, 4)
     for i, piece in enumerate(pieces):
         deliver(feed_dir, piece, i)
-        q1, latest = start_latest_results(spark, feed_dir, f"{scratch}/latest", f"{scratch}/ck-latest", max_files_per_trigger=1,
-                                          compact_every=2)
-        q1.awaitTermination()
-        q2, points = start_points_table(spark, feed_dir, f"{scratch}/points", f"{scratch}/ck-points", max_files_per_trigger=1,
-                                        compact_every=3)
-        q2.awaitTermination()
+        start_latest_results(spark, feed_dir, f"{scratch}/latest", f"{scratch}/ck-latest", max_files_per_trigger=1).awaitTermination()
+        start_points_table(spark, feed_dir, f"{scratch}/points", f"{scratch}/ck-points", max_files_per_trigger=1).awaitTermination()
     feed = spark.read.parquet(source)
-    assert rows(latest.read()) == rows(results.latest_results(feed))
-    latest.compact()
-    assert rows(latest.read()) == rows(results.latest_results(feed))
-    assert rows(points.read()) == rows(tournament.total_points(feed))
+    assert rows(read_latest_results(spark, f"{scratch}/latest")) == rows(results.latest_results(feed))
+    assert rows(read_points_table(spark, f"{scratch}/points")) == rows(tournament.total_points(feed))
 
 
 def test_scd_stream_equals_daily_replay(spark, scratch):
@@ -74,31 +67,45 @@ def test_scd_stream_equals_daily_replay(spark, scratch):
 def test_file_ingest_stream_loads_each_file_once(spark, scratch):
     watched = f"{scratch}/incoming"
     os.makedirs(f"{watched}/2024", exist_ok=True)
-    files = {"2024/batch-1.csv": "1,1,2,3,2,1\nx,1,2,3,2,1\n", "batch-2.csv": "\ufeff2,3,4,0,0,1\r\n\r\n3,3,4,1,0,2\r\n4,3\r\n"}
+    files = {"2024/batch-1.csv": "1,1,2,3,2,1\nx,1,2,3,2,1\n", "batch-2.csv": "\ufeff2,3,4,0,0,1\r\n\r\n3,3,4,1,0,2\r\n4,3\r\n",
+             "batch-3 ü.csv": "\ufeff\ufeff5,3,4,0,0,1\n", "batch-4.csv": "\ufeff6,3\n\ufeff7,3,4,0,0,1"}
     for name, text in files.items():
         with open(f"{watched}/{name}", "w", encoding="utf-8", newline="") as f:
             f.write(text)
-        query, sink = start_match_ingest(spark, watched, f"{scratch}/tables", f"{scratch}/ck", name_glob="batch-*")
-        query.awaitTermination()
-    query, sink = start_match_ingest(spark, watched, f"{scratch}/tables", f"{scratch}/ck", name_glob="batch-*")
-    query.awaitTermination()
-    want = valid_matches(classify_match_lines(read_lines(spark, watched, name_glob="batch-*", recursive=True, relative_to=watched)))
-    assert rows(sink.matches()) == rows(want)
-    assert rows(sink.quarantine().select("source_file", "line_no", "value")) == [("2024/batch-1.csv", 2, "x,1,2,3,2,1"), ("batch-2.csv", 4, "4,3\r")]
+        start_match_ingest(spark, watched, f"{scratch}/table", f"{scratch}/ck", name_glob="batch-*").awaitTermination()
+    start_match_ingest(spark, watched, f"{scratch}/table", f"{scratch}/ck", name_glob="batch-*").awaitTermination()
+    matches, quarantine = read_streamed_matches(spark, f"{scratch}/table")
+    assert sorted((r.source_file, r.line_no, r.match_id) for r in matches.collect()) == [
+        ("2024/batch-1.csv", 1, 1), ("batch-2.csv", 1, 2), ("batch-2.csv", 3, 3), ("batch-4.csv", 2, 7)]
+    bad = sorted((r.source_file.partition(" ")[0].partition("%")[0], r.line_no, r.value) for r in quarantine.collect())
+    assert bad == [("2024/batch-1.csv", 2, "x,1,2,3,2,1"), ("batch-2.csv", 4, "4,3\r"), ("batch-3", 1, "\ufeff\ufeff5,3,4,0,0,1"), ("batch-4.csv", 1, "\ufeff6,3")]
 
 
-def test_compaction_drops_covered_batches_and_a_replay_is_skipped(spark, scratch):
-    sink = MergeOnReadSink(spark, scratch, lambda df: df.groupBy("k").agg(F.max("v").alias("v")), "k BIGINT, v BIGINT", compact_every=3)
-    for i in range(4):
-        sink(spark.createDataFrame([(1, i), (i, 0)], "k BIGINT, v BIGINT"), i)
-    assert list(sink.log.committed()) == [3]
-    sink(spark.createDataFrame([(1, 99)], "k BIGINT, v BIGINT"), 1)  # batch 1 again
-    assert rows(sink.read()) == [(0, 0), (1, 3), (2, 0), (3, 0)]
+def test_a_replayed_batch_replaces_its_first_attempt(spark, scratch):
+    table = f"{scratch}/table"
+    assert read_batches(spark, table, "k BIGINT").collect() == []
+    for batch_id, keys in ((0, [1, 2]), (1, [3, 4]), (0, [1, 2]), (2, [])):
+        write_batch(spark.createDataFrame([(k,) for k in keys], "k BIGINT"), batch_id, table)
+    assert rows(read_batches(spark, table, "k BIGINT")) == [(1, 0), (2, 0), (3, 1), (4, 1)]
 
 
-def test_scd_stream_refuses_rows_for_an_applied_day(spark, scratch):
-    import datetime as dt
+def test_replayed_updates_are_taken_in_once(spark, scratch):
+    history = spark.createDataFrame([("A", "x", "a", dt.date(2024, 1, 1), dt.date(9999, 12, 31))],
+                                    "k1 STRING, k2 STRING, attr STRING, start_date DATE, end_date DATE")
+    applier = DailyScdApplier(spark, scratch, history)
 
+    def batch(*found):
+        return spark.createDataFrame([("A", "x", attr, seq, day) for attr, seq, day in found], "k1 STRING, k2 STRING, attr STRING, seq BIGINT, batch_date DATE")
+
+    first, second = batch(("b", 1, dt.date(2025, 1, 1)), ("c", 2, dt.date(2025, 1, 2))), batch(("d", 3, dt.date(2025, 1, 3)))
+    for rows_, i in ((first, 0), (first, 0), (second, 1), (first, 0)):
+        applier(rows_, i)
+    assert applier.applied() == dt.date(2025, 1, 2)
+    assert [r.attr for r in applier.waiting.read().collect()] == ["d"]  # applied days don't wait any longer
+    assert sorted(r.attr for r in applier.finish().collect()) == ["a", "b", "c", "d"]
+
+
+def test_scd_stream_refuses_rows_for_an_applied_day(spark, scratch):
     import pyarrow as pa
     import pytest
     from pyspark.errors import StreamingQueryException
