@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.spread import join_spread
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; ``component`` is the smallest node reachable.
@@ -33,5 +35,5 @@ def connected_components(links: DataFrame) -> DataFrame:
             .join(to, F.col("b") == to["old"]).select("a", F.col("to").alias("b"))
             .where("a <> b").distinct().checkpoint()
         )
-    smallest = result.groupBy("component").agg(F.min("node").alias("smallest"))
-    return result.join(smallest, "component").select("node", F.col("smallest").alias("component"))
+    smallest = result.groupBy("component").agg(F.min("node").alias("smallest"), F.count(F.lit(1)).alias("nodes")).checkpoint()
+    return join_spread(result, smallest, ["component"], "nodes", by="node").select("node", F.col("smallest").alias("component"))

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.spread import join_spread
+
 SALTS = 16
 
 
@@ -53,7 +55,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ).where("group_size > 1").checkpoint()
     # Rows travel to their group without their text, unless different texts share their digest.
     keyed = _keyed(docs, text_col, digest, F.col(id_col).alias("_id"))
-    found = keyed.select("_id", "_digest").join(several.drop("_texts"), "_digest", "left")
+    found = join_spread(keyed.select("_id", "_digest"), several.drop("_texts"), ["_digest"], "group_size", by="_id", how="left")
     shared = several.where("_texts > 1").select("_digest")
     if not shared.isEmpty():
         same_text = groups.join(shared, "_digest", "left_semi").select(

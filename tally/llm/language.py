@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 ORDER = 4
 ROWS_PER_LANGUAGE = 600
-CHARS_PER_ROW = 20_000
+LANGUAGES = 200
 UNKNOWN = "und"
 _PRIME = np.uint64(1_000_003)
 
@@ -159,17 +159,17 @@ def fit(texts: dict[str, list[str]], order: int = ORDER, rejected: float = 0.002
     return model
 
 
-def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = ROWS_PER_LANGUAGE, chars: int = CHARS_PER_ROW) -> LanguageModel:
-    """Fit on about ``rows`` texts of each language, chosen by a hash of the text, the first ``chars`` characters of each.
+def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = ROWS_PER_LANGUAGE, languages: int = LANGUAGES) -> LanguageModel:
+    """Fit on about ``rows`` whole texts of each of the ``languages`` that most texts have, chosen by a hash of the text.
 
-    The bounds keep what reaches the driver small at any input size. Rows without text or language are left out.
+    The bounds keep what reaches Spark's driver small at any input size. Rows without text or language are left out.
     """
     known = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")
     )
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()}
     share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, rows / n))) for k, n in sizes.items()], F.lit(0.0))
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).select("lang", F.substring("text", 1, chars).alias("text"))
+    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).select("lang", "text")
     texts: dict[str, list[str]] = {}
     for r in picked.distinct().orderBy("lang", "text").collect():
         texts.setdefault(r["lang"], []).append(r["text"])

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.components import connected_components
+from tally.llm.spread import join_spread
 
 BITS = 64
 CHUNK_ROWS = 50_000
@@ -237,15 +238,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not 0 <= max_bits < BITS:
         raise ValueError("max_bits must be from 0 to 63")
     prints = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("id").alias("id")).checkpoint()
-    labels = connected_components(near_links(distinct, max_bits))
+    distinct = prints.groupBy("fp").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("rows")).checkpoint()
+    labels = connected_components(near_links(distinct.drop("rows"), max_bits))
     named = distinct.join(labels.withColumnsRenamed({"node": "fp", "component": "root"}), "fp")
     smallest = named.groupBy("root").agg(F.min("id").alias("linked_id"))
     # Most fingerprints have no link; only those with one, or with several rows, need a lookup.
     found = distinct.join(named.join(smallest, "root").select("fp", "linked_id"), "fp", "left").select(
-        "fp", F.when(F.col("linked_id").isNull(), F.col("id")).otherwise(F.col("linked_id")).alias("component_id")
-    )
-    return prints.join(found, "fp").select(
+        "fp", "rows", F.when(F.col("linked_id").isNull(), F.col("id")).otherwise(F.col("linked_id")).alias("component_id")
+    ).checkpoint()
+    return join_spread(prints, found, ["fp"], "rows", by="id").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

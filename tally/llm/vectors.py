@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.components import connected_components
 from tally.llm.groups import whole_groups
+from tally.llm.spread import join_spread
 
 TURNS = 3
 BUCKET_ROWS = 1024
@@ -237,17 +238,17 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     links = links.checkpoint()
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     labels = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    labelled = classes.select("id", "first").join(labels, F.col("id") == labels["node"]).select("id", "first", "component")
-    smallest = labelled.groupBy("component").agg(F.min("first").alias("smallest"))
-    reached = labelled.join(smallest, "component").select("id", "smallest")
+    labelled = classes.select("id", "first").join(labels, F.col("id") == labels["node"]).select("id", "first", "component").checkpoint()
+    smallest = labelled.groupBy("component").agg(F.min("first").alias("smallest"), F.count(F.lit(1)).alias("classes")).checkpoint()
+    reached = join_spread(labelled, smallest, ["component"], "classes", by="id").select("id", "smallest")
     # Only vectors with a link or with copies need a look-up.
     several = (
         classes.join(counts, "id", "left").join(reached, "id", "left").where("n > 1 or links is not null")
-        .select("vector", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("smallest", "first").alias("component_id"), F.lit(True).alias("hit"))
-    )
+        .select("vector", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("smallest", "first").alias("component_id"), F.lit(True).alias("hit"), "n")
+    ).checkpoint()
     alone = [F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id")]
     component = F.when(F.col("hit").isNull(), F.col("id")).otherwise(F.col("component_id"))
-    out = slim.where(usable).join(several, "vector", "left").select(
+    out = join_spread(slim.where(usable), several, ["vector"], "n", by="id", how="left").select(
         "id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id")
     ).unionByName(slim.where(~usable).select("id", *alone))
     return out.select(F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -17,6 +17,8 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.spread import join_spread
+
 MAGIC = b"\x1f\x8b\x08"
 SPLIT_BYTES = 64 << 20
 READ_BYTES = 1 << 20
@@ -52,14 +54,14 @@ def record(record_id: str | None, uri: str | None, payload: bytes, digest: str,
 def with_revisits(pages: DataFrame, least: int = LEAST_SHARED) -> DataFrame:
     """Add ``refers_to`` to rows of ``(id, uri, payload)``: the largest id of those with an equal payload, null for that one itself.
 
-    Payloads under ``least`` bytes never refer to another. Equality is that of SHA-1 and length.
+    Payloads under ``least`` bytes never refer to another. Equality is that of SHA-256.
     """
-    rows = pages.withColumn("digest", F.sha1("payload")).withColumn("size", F.octet_length("payload"))
-    first = rows.where((F.col("size") >= least) & F.col("id").isNotNull()).groupBy("digest", "size").agg(
+    rows = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
+    first = rows.where((F.octet_length("payload") >= least) & F.col("id").isNotNull()).groupBy("content").agg(
         F.max("id").alias("first_id"), F.count(F.lit(1)).alias("copies")
-    ).where("copies > 1").drop("copies")
-    return rows.join(first, ["digest", "size"], "left").select(
-        "id", "uri", "payload", "digest", F.when(F.col("first_id") != F.col("id"), F.col("first_id")).alias("refers_to")
+    ).where("copies > 1").checkpoint()
+    return join_spread(rows, first, ["content"], "copies", by="id", how="left").select(
+        "id", "uri", "payload", F.sha1("payload").alias("digest"), F.when(F.col("first_id") != F.col("id"), F.col("first_id")).alias("refers_to")
     )
 
 

@@ -3,6 +3,8 @@
 import hashlib
 import io
 
+from pyspark.sql import functions as F
+
 from tally.llm import licenses, url_filter, warc
 
 
@@ -30,7 +32,7 @@ def test_every_record_belongs_to_one_range():
 def test_url_rules_and_model(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/")]
     urls = {1: "HTTP://WWW.Example.COM/en/x?q", 2: "http://m.example.com/en/1", 3: "http://a.com/", 4: "http://a.com", 5: None, 6: "no scheme", 7: "http://xcom/a#b", 8: "a://b://c/d"}
-    pages = spark.createDataFrame([(i, u, 0) for i, u in urls.items()], "page_id int, url string, features int").drop("features")
+    pages = spark.createDataFrame([(i, u, 0) for i, u in urls.items()], "page_id int, url string, features int").withColumn("host", F.lit(1))
     got = {r.page_id: r for r in url_filter.judge_urls(pages, rules).collect()}
     assert [(got[i].host, got[i].path, got[i].rule) for i in urls] == [
         ("www.example.com", "/en/x", "www.example.com/en/"), ("m.example.com", "/en/1", "example.com/en/"), ("a.com", "/", "com/"), ("a.com", "", None),
@@ -39,6 +41,16 @@ def test_url_rules_and_model(spark):
     assert url_filter.judge_urls(pages.where("false"), rules).count() == 0
 
 
+def test_urls_of_unseen_names(spark):
+    rows = url_filter.labelled_urls(spark).withColumn("fold", F.pmod(F.xxhash64("name"), F.lit(4)))
+    blocked = {"allow": [], "block": []}
+    for fold in range(4):
+        judged = url_filter.train(rows.where(F.col("fold") != fold)).transform(url_filter._with_grams(rows.where(F.col("fold") == fold)))
+        for r in judged.select("verdict", "prediction").collect():
+            blocked[r.verdict].append(r.prediction)
+    assert sum(blocked["allow"]) <= 0.02 * len(blocked["allow"]) and sum(blocked["block"]) >= 0.5 * len(blocked["block"])
+
+
 def test_licence_notices(frame):
     text = "Some prose here.\nReleased under the MIT License.\nThe driver lost the license yesterday.\nLicensed under CC BY-NC 4.0."
     rows = licenses.find_notices(frame([(1, text), (2, None), (3, ""), (4, "no notice"), (5, "Licensed under the Apache License, Version 2.0.")])).collect()
