@@ -188,6 +188,26 @@ def scd2_daily_replay(spark: SparkSession, store_root: str, history: DataFrame,
     return store.read()
 
 
+def scd2_cumulative_replay_job(spark: SparkSession, store_root: str, history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply the update batches in date order with the cumulative rules, each run to the history that the one before wrote.
+
+    A row that a run leaves undated, the only one of its key, counts as an update again in the next run. Each stored version
+    names its day, so that a run after a stop goes on with the next day and applies none twice. No row is lost: the result
+    has as many rows as ``history`` and ``updates`` together.
+    """
+    store, undated = VersionedStore(spark, store_root), F.col("start_date").isNull()
+    if store.current() is None:
+        store.commit(history.select(*scd.VERSION), {"applied": None})
+    last = store.current().meta["applied"]
+    for day in sorted(r.batch_date for r in updates.select("batch_date").distinct().collect()):
+        if last is None or day > _as_date(last):
+            stored, new = store.read(), updates.where(F.col("batch_date") == F.lit(day)).select("k1", "k2", "attr")
+            waiting = stored.where(undated).select("k1", "k2", "attr")
+            store.commit(scd.scd2_cumulative(stored.where(~undated), new.unionByName(waiting), day), {"applied": day.isoformat()})
+            store.drop_superseded()
+    return store.read()
+
+
 def scd2_full_extract_job(spark: SparkSession, store_root: str, extract: DataFrame, as_of) -> DataFrame:
     """Load a complete extract of all team attributes into the stored history and replace the history with the result.
 
