@@ -128,3 +128,15 @@ def test_scd_stream_refuses_rows_for_an_applied_day(spark, scratch):
     with pytest.raises(StreamingQueryException, match="already applied"):
         query.awaitTermination()
     assert sorted(r.attr for r in applier.finish().collect()) == ["a", "b", "c"]
+
+
+def test_files_that_wait_together_are_ingested_together(spark, scratch):
+    watched = f"{scratch}/incoming"
+    os.makedirs(watched)
+    for i in range(5):  # made-up lines, one file with a mark and a bad line
+        with open(f"{watched}/batch-{i}.csv", "w", encoding="utf-8") as f:
+            f.write("\ufeffx\n" if i == 3 else f"{i},1,2,3,2,1")
+    start_match_ingest(spark, watched, f"{scratch}/table", f"{scratch}/ck").awaitTermination()
+    stored = read_batches(spark, f"{scratch}/table", "source_file STRING, value STRING").collect()
+    assert len(stored) == 5 and {r.batch_id for r in stored} == {0}
+    assert [r.value for r in stored if r.source_file == "batch-3.csv"] == ["\ufeffx"]
