@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tally.operators.scd import VERSION, scd2_merge
+from tally.operators.scd import KEYS, VERSION, scd2_merge
 from tally.sources.store import VersionedStore
 from tally.streaming.results import parquet_stream
 
@@ -26,7 +26,7 @@ UPDATE = ("k1", "k2", "attr", "seq", "batch_date")
 class DailyScdApplier:
     def __init__(self, spark: SparkSession, root: str, history: DataFrame):
         self.spark = spark
-        self.history = VersionedStore(spark, f"{root}/history")
+        self.history = VersionedStore(spark, f"{root}/history", keys=KEYS)
         self.waiting = VersionedStore(spark, f"{root}/waiting")
         if self.history.current() is None:
             self.history.commit(history.select(*VERSION), {"applied": None})
@@ -63,7 +63,8 @@ class DailyScdApplier:
         if not final:
             days = days[:-1]
         for day in days:
-            merged = scd2_merge(self.history.read(), rows.where(F.col("batch_date") == F.lit(day)), day)
+            stored = self.history.arranged()
+            merged = scd2_merge(stored, rows.where(F.col("batch_date") == F.lit(day)), day, buckets=self.history.buckets)
             self.history.commit(merged, {"applied": day.isoformat()})
             self.history.drop_superseded()
         if days:

@@ -37,3 +37,10 @@ def test_a_written_history_is_read_in_place(spark, scratch, history):
     assert exchanges(store.arranged().groupBy(*scd.KEYS).count()) == 0
     assert in_order(store.arranged()) == in_order(store.read()) == in_order(history)
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("version_")]
+
+
+def test_the_stream_keeps_its_history_in_buckets(spark, scratch, history):
+    applier = DailyScdApplier(spark, scratch, history)
+    applier(updates(spark, ("1", "coach", "a", 1, DAY), ("2", "coach", "b", 2, DAY + dt.timedelta(1))), 0)
+    assert exchanges(applier.history.arranged().groupBy(*scd.KEYS).agg(F.count(F.lit(1)))) == 0
+    assert applier.finish().count() == 6
