@@ -39,6 +39,17 @@ def test_a_written_history_is_read_in_place(spark, scratch, history):
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("version_")]
 
 
+def test_the_repeated_merge_moves_only_the_updates(spark, scratch, history):
+    store, new = VersionedStore(spark, scratch, keys=scd.KEYS), updates(spark, ("1", "coach", "new", 1, DAY), (None, "coach", "new", 2, DAY))
+    store.commit(history)
+    store.commit(store.arranged())
+    merged = scd.scd2_cumulative_again(store.arranged(), new, DAY, store.buckets)
+    assert exchanges(merged) == 1
+    assert in_order(merged) == in_order(scd.scd2_cumulative(history, new, DAY))
+    sound = scd.scd2_merge(store.arranged(), new, DAY, buckets=store.buckets)
+    assert in_order(sound) == in_order(scd.scd2_merge(history, new, DAY))
+
+
 def test_the_stream_keeps_its_history_in_buckets(spark, scratch, history):
     applier = DailyScdApplier(spark, scratch, history)
     applier(updates(spark, ("1", "coach", "a", 1, DAY), ("2", "coach", "b", 2, DAY + dt.timedelta(1))), 0)
