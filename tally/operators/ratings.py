@@ -40,7 +40,7 @@ def rate_month(state: DataFrame, scores: DataFrame, month: int) -> DataFrame:
     ready = state.select("team_id", "rating", F.least(F.lit(WIDEST), F.sqrt(F.col("deviation") ** 2 + DRIFT**2 * idle)).alias("ready"))
     own = ready.select("team_id", F.col("rating").alias("r"), F.col("ready").alias("rd"))
     other = ready.select(F.col("team_id").alias("opponent_id"), F.col("rating").alias("other"), F.col("ready").alias("other_rd"))
-    met = scores.join(own, "team_id", "left").join(other, "opponent_id", "left").fillna({"r": START, "rd": WIDEST, "other": START, "other_rd": WIDEST})
+    met = scores.join(other, "opponent_id", "left").join(own, "team_id", "left").fillna({"r": START, "rd": WIDEST, "other": START, "other_rd": WIDEST})
     met = met.withColumn("g", _damping(F.col("other_rd")))
     met = met.withColumn("e", 1 / (1 + F.pow(F.lit(10.0), -F.col("g") * (F.col("r") - F.col("other")) / 400)))
     sums = met.groupBy("team_id").agg(
