@@ -3,7 +3,9 @@
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from tally.operators import strength
 from tally.operators.strength import fit_team_strengths
 
 
@@ -66,3 +68,24 @@ def test_fit_fails_when_it_does_not_converge(spark):
     )
     with pytest.raises(RuntimeError, match="did not converge in 2 sweeps"):
         fit_team_strengths(df, max_sweeps=2, tol=1e-12).collect()
+
+
+def test_matches_stay_where_they_are_while_values_move(spark, scratch):
+    met = [(1, 2), (2, 1), (2, 3), (5, 1), (6, 4), (3, 3), (7, 1), (4, 7)]
+    goals = {t: t / 10 for t in range(1, 8)}
+    totals = spark.createDataFrame([(t, g, 0.0) for t, g in goals.items()], "team_id BIGINT, goals DOUBLE, conceded DOUBLE")
+    strength._packed_teams(totals, 3).write.parquet(f"{scratch}/teams")
+    teams = spark.read.parquet(f"{scratch}/teams")
+    packed = strength._packed_matches(spark.createDataFrame(met, "team1 BIGINT, team2 BIGINT"), teams, 3, 2)
+    blocks = strength._stay(packed, f"{scratch}/blocks", 6)
+    parts = strength._opponent_sums(blocks, teams.select("team_group", F.col("goals").alias("value")), 3, -1)
+    assert parts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1  # the values, not the matches
+    ids = {r.team_group: np.frombuffer(r.ids, np.int64) for r in teams.collect()}
+    assert len(ids) > 1
+    got = dict.fromkeys(goals, 0.0)
+    for r in parts.collect():
+        for t, v in zip(ids[r.team_group], np.frombuffer(r.part), strict=True):
+            got[int(t)] += v
+    for t in goals:
+        want = sum(np.exp(-goals[b]) for a, b in met if a == t) + sum(np.exp(-goals[a]) for a, b in met if b == t)
+        assert np.isclose(got[t], want, atol=1e-12), t
