@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tally.operators import keyed, tournament
+from tally.operators import keyed, scd, tournament
 
 
 def test_more_rows_make_more_tasks(spark):
@@ -19,3 +19,12 @@ def test_points_by_day_are_summed_in_as_many_tasks_as_the_matches_need(spark, mo
     points = tournament.cumulative_points_by_day(matches)
     assert points.rdd.getNumPartitions() == 13
     assert sorted(map(tuple, points.collect())) == [(10, dt.date(2024, 1, 1), 3, 3), (20, dt.date(2024, 1, 1), 0, 0)]
+
+
+def test_a_profile_s_changes_are_found_in_as_many_tasks_as_the_history_needs(spark, monkeypatch):
+    swept = []
+    monkeypatch.setattr(scd, "tasks_for", lambda df, rows: 13)
+    monkeypatch.setattr(scd, "last_values_before", lambda df, *rest: swept.append(df) or keyed.last_values_before(df, *rest))
+    history = spark.createDataFrame([("1", "coach", "Ann", dt.date(2024, 1, 1), dt.date(2024, 1, 9))], "k1 STRING, k2 STRING, attr STRING, start_date DATE, end_date DATE")
+    assert [tuple(r) for r in scd.profile_timeline(history, ("coach",)).collect()] == [("1", dt.date(2024, 1, 1), dt.date(2024, 1, 9), "Ann")]
+    assert swept[0].rdd.getNumPartitions() == 13
