team_profile_timeline: sweep each team's changes where they lie

Symptom: the timeline shuffled 564 MB and read back 822 MB for 1.34 million versions (16 MB of Parquet).
Evidence: each of its two sweeps over the changes sorted them into slices by range, stored them, and then shuffled them twice more, by slice and for a join. Slices are meant for keys with too many rows for one task, but a team has at most one change a day.
Fix: the changes are dealt by team once, and both sweeps look back within the team there, without slices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1141 -> 537 s, shuffle 5.83 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 371 -> 344 MB; at 6 GB of input CPU 4914 -> 2103 s, shuffle 35.50 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 1111 -> 508 s, shuffle 5.83 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 371 -> 344 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.columns import OPEN_END, strip_ws, strip_zeros
-from tally.operators.keyed import arranged_group_size, key_group_size, last_values_before, tasks_for, union_all
+from tally.operators.keyed import WHOLE_KEYS, arranged_group_size, key_group_size, last_values_before, tasks_for, union_all
 
 KEYS = ["k1", "k2"]
 VERSIONS_A_TASK = 200_000  # when every day of change is looked up among a key's versions
@@ -274,9 +274,10 @@ def profile_timeline(history: DataFrame, attributes: tuple[str, ...] = TEAM_ATTR
     starts no new row. Of versions that share key and start, the one that ends last counts.
 
     First every key's value is looked up on the days on which one of its versions starts or has just ended; then
-    these changes are swept in order of the day, each carrying the other attributes' latest values along. The sweep runs
-    over ordered slices, so that no ``k1`` needs a task of its own. A longer history makes more tasks, not larger ones: it
-    is dealt by key once, and everything about a key is then found where its versions lie.
+    these changes are swept in order of the day, each carrying the other attributes' latest values along. A ``k1`` has one
+    change a day at most, however many versions it has, so its changes are dealt to one task once and swept there. A longer
+    history makes more tasks, not larger ones: it is dealt by key once, and everything about a key is then found where its
+    versions lie.
     """
     tasks = tasks_for(history, VERSIONS_A_TASK)
     dealt = history.select(*KEYS, "attr", "start_date", "end_date").repartition(tasks, *KEYS)
@@ -290,8 +291,9 @@ def profile_timeline(history: DataFrame, attributes: tuple[str, ...] = TEAM_ATTR
         F.max(F.when(F.col("day").between(F.col("start_date"), F.col("end_date")), F.struct("start_date", "attr"))).alias("v")
     )
     value = F.struct(F.col("v").isNotNull().alias("valid"), F.col("v.attr").alias("attr"))
-    changes = values.repartition(tasks, "k1", "day").groupBy("k1", "day").agg(*[F.max(F.when(F.col("k2") == a, value)).alias(f"new_{i}") for i, a in enumerate(attributes)])
-    swept = last_values_before(changes, ["k1"], [F.col("day")], {f"old_{i}": f"new_{i}" for i in range(len(attributes))})
+    dated = values.select(*KEYS, "day", value.alias("value")).repartition(tasks, "k1")
+    changes = dated.groupBy("k1", "day").agg(*[F.max(F.when(F.col("k2") == a, F.col("value"))).alias(f"new_{i}") for i, a in enumerate(attributes)])
+    swept = last_values_before(changes, ["k1"], [F.col("day")], {f"old_{i}": f"new_{i}" for i in range(len(attributes))}, WHOLE_KEYS)
 
     def state(names: list[Column]) -> Column:
         some = F.exists(F.array(*[n["valid"] for n in names]), lambda v: F.coalesce(v, F.lit(False)))
@@ -301,7 +303,7 @@ def profile_timeline(history: DataFrame, attributes: tuple[str, ...] = TEAM_ATTR
     now = state([F.coalesce(f"new_{i}", f"old_{i}") for i in places])
     was = state([F.col(f"old_{i}") for i in places])
     stretches = last_values_before(
-        swept.select("k1", "day", now.alias("now"), was.alias("was")).where("now != was"), ["k1"], [F.desc("day")], {"next": "day"}
+        swept.select("k1", "day", now.alias("now"), was.alias("was")).where("now != was"), ["k1"], [F.desc("day")], {"next": "day"}, WHOLE_KEYS
     )
     return stretches.where("now.some").select(
         "k1", F.col("day").alias("start_date"), F.coalesce(F.date_sub("next", 1), _open()).alias("end_date"),

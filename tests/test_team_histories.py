@@ -53,6 +53,24 @@ def test_profile_timeline(spark, slices):
     assert scd.profile_timeline(history(spark, [])).count() == 0
 
 
+def test_profile_timeline_of_odd_versions(spark):
+    got = scd.profile_timeline(history(spark, [
+        (None, "coach", "Ann", jan(1), OPEN), ("1", None, "Bo", jan(1), OPEN), ("1", "coach", "Cy", jan(9), jan(2)),  # no key, or reversed
+        ("1", "coach", "Di", None, OPEN), ("1", "coach", "Ed", jan(1), None), ("1", "referee", "Flo", jan(1), OPEN), ("", "coach", "", jan(1), jan(2)),
+    ]), ("coach", "captain"))
+    assert rows(got) == [("", jan(1), jan(2), "", None)]
+
+
+def test_profile_timeline_moves_versions_once_and_changes_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = scd.profile_timeline(history(spark, [("1", "coach", "Ann", jan(1), OPEN)]))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange") == 3  # the versions for both sides of a join, which share one shuffle, and the changes
+
+
 def test_full_extract_changes_adds_and_ends(spark, scratch):
     before = [
         ("1", "coach", "old", jan(1), jan(5)), ("1", "coach", "same", jan(6), OPEN),
