team_unbeaten_runs: count defeats team by team, and cut only the busiest

Symptom: the longest runs of 3.65 million results (0.07 GB of Parquet) shuffled 771 MB and read back 888 MB.
Evidence: the defeats before each match were counted over slices of all matches, which moved both sides of every match three times: by range, by slice, and for a join with the earlier slices' totals. Two more shuffles added up the runs.
Fix: matches are dealt by team once, with only the columns that matter, and runs are added up where they lie. Slices are kept for a team that has more matches than a task's share.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 790 -> 759 s, shuffle 7.88 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 571 -> 638 MB; at 6 GB of input CPU 3987 -> 3775 s, shuffle 50.50 -> 30.64 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 907 -> 503 MB; with hot keys, at 1 GB of input CPU 824 -> 852 s, shuffle 7.63 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 739 -> 671 MB.

@@ -52,14 +52,15 @@ def unbeaten_runs(current: DataFrame, slices: int | None = None) -> DataFrame:
     ``(team_id, run_length, wins, first_match_id, last_match_id, is_current)``; matches are ordered by kick-off, then id. A
     team that lost every match has a run of length 0.
 
-    A match's run is the number of defeats before it, counted over ordered slices of the matches; runs are then ordinary
-    sums, so even a run of very many matches is added up in parts.
+    A match's run is the number of defeats before it, counted over ordered slices of the matches if a team has very many.
+    Runs are then ordinary sums.
     """
-    rows = sides(scored(current), "played_at").withColumn("_lost", (F.col("goals_for") < F.col("goals_against")).cast("bigint"))
+    gf, ga = F.col("goals_for"), F.col("goals_against")
+    rows = sides(scored(current), "played_at").select("team_id", "played_at", "match_id", (gf < ga).cast("bigint").alias("_lost"), (gf > ga).alias("_won"))
     rows = sliced_running_sum(rows, ["team_id"], [F.col("played_at"), F.col("match_id")], "_lost", "_defeats", slices)
     match = F.when(F.col("_lost") == 0, F.struct("played_at", "match_id"))
     runs = rows.groupBy("team_id", "_defeats").agg(
-        F.sum(1 - F.col("_lost")).alias("run_length"), F.count_if(F.col("goals_for") > F.col("goals_against")).alias("wins"),
+        F.sum(1 - F.col("_lost")).alias("run_length"), F.count_if("_won").alias("wins"),
         F.min(match).alias("first"), F.max(match).alias("last"),
     )
     longest = F.max(F.struct("run_length", (-F.col("_defeats")).alias("earliest"), "wins", "first", "last")).alias("run")

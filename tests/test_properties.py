@@ -84,7 +84,7 @@ def test_value_lists_and_group_sizes(spark, rows):
 
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", None]), st.integers(0, 60), st.one_of(st.none(), st.integers(0, 9))),
-                max_size=60), st.sampled_from([1, 3, 8]))
+                max_size=60), st.sampled_from([keyed.WHOLE_KEYS, 1, 3, 8]))
 def test_last_before_equals_a_scan(spark, rows, slices):
     df = spark.createDataFrame([(i, k, t, v) for i, (k, t, v) in enumerate(rows)], "id BIGINT, k STRING, t BIGINT, v BIGINT")
     got = {r.id: r.prev for r in keyed.last_before(df, ["k"], [F.col("t"), F.col("id")], "v", "prev", slices).collect()}

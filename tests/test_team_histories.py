@@ -119,6 +119,19 @@ def test_spell_records(spark):
 
 @pytest.mark.parametrize("slices", [1, 7])
 def test_unbeaten_runs(spark, slices):
+    check_unbeaten_runs(spark, slices)
+
+
+@pytest.mark.parametrize("tasks", [1, 3])  # no team has more than a task's share of the matches, or teams 10 and 20 have
+def test_unbeaten_runs_of_busy_teams(spark, tasks):
+    spark.conf.set("spark.sql.shuffle.partitions", str(tasks))
+    try:
+        check_unbeaten_runs(spark, None)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def check_unbeaten_runs(spark, slices):
     current = spark.createDataFrame([
         match(1, 10, 20, 1, 0, 1), match(2, 10, 20, 1, 1, 1), match(3, 10, 20, 0, 1, 2), match(4, 10, 20, 0, 0, 3), match(6, 10, 20, 2, 0, 4),
         match(5, 10, 20, 1, 2, 5), match(7, 10, 20, None, None, 6), match(8, 30, 10, 0, 4, 7),
@@ -132,6 +145,20 @@ def test_unbeaten_runs(spark, slices):
     assert records.unbeaten_runs(current.where("false")).count() == 0
 
 
+def test_unbeaten_runs_of_odd_matches(spark):
+    current = spark.createDataFrame([match(1, None, 20, 1, 0, 1), match(2, None, 20, 0, 0, 2), match(3, 20, 20, 1, 0, 3), match(4, 20, 30, None, 0, 4)], FEED)
+    current = current.withColumn("played_at", F.when(F.col("match_id") > 1, F.col("played_at")))  # an unknown kick-off comes first
+    got = {r.team_id: tuple(r)[1:] for r in records.unbeaten_runs(current.where("match_id != 3")).collect()}
+    assert got == {None: (2, 1, 1, 2, True), 20: (1, 0, 2, 2, True)}
+    assert {r.team_id for r in records.unbeaten_runs(current).collect()} == {None, 20}
+
+
+def test_unbeaten_runs_move_each_side_once(spark):
+    current = spark.createDataFrame([match(i, 2 * i, 2 * i + 1, 1, 0, 1) for i in range(20)], FEED)
+    plan = records.unbeaten_runs(current)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_points_restatement(spark):
     late = dt.datetime(2024, 2, 9)
     feed = spark.createDataFrame([
